@@ -65,9 +65,10 @@ def error_details(contract: Contract) -> Column:
             .when(joined != "", joined))
 
 
-def typed_feed(lines: DataFrame, contract: Contract, delimiter: str) -> DataFrame:
-    """The typed feed: one row per data line, contract columns only."""
-    return with_fields(lines, delimiter).filter("is_data").select(*typed_columns(contract))
+def typed_feed(lines: DataFrame, contract: Contract, delimiter: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The typed feed: one row per data line with the contract's columns,
+    after any line columns named in ``keep`` (such as ``file_path``)."""
+    return with_fields(lines, delimiter).filter("is_data").select(*keep, *typed_columns(contract))
 
 
 def permissive_feed(lines: DataFrame, contract: Contract, delimiter: str) -> DataFrame:
@@ -109,9 +110,6 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("line_no") == 1).select("file_path", header_text(F.col("line")).alias("header"))
 
 
-INFERRED_ORDER = ("int", "bigint", "double", "date", "string")
-
-
 def infer_types(lines: DataFrame, delimiter: str) -> DataFrame:
     """Column types inferred from all values of a header-led feed.
 
@@ -154,7 +152,7 @@ def infer_types(lines: DataFrame, delimiter: str) -> DataFrame:
     return lines.sparkSession.createDataFrame(rows, "position int, column_name string, inferred_type string")
 
 
-def over_length_counts(typed: DataFrame, contract: Contract) -> list[Column]:
+def over_length_counts(contract: Contract) -> list[Column]:
     """Per length-bounded column, rows whose value has more characters than
     the declared length (nulls do not count)."""
     return [F.count_if(F.char_length(F.col(f"`{c.name}`")) > c.max_length).alias(c.name)
