@@ -63,6 +63,12 @@ def union_all(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataF
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _headers(f: OpenFeed) -> DataFrame:
+    """``(file_path, header)`` of every listed file; null for an empty file."""
+    first = f.lines.filter(F.col("line_no") == 1).select("file_path", header_text(F.col("line")).alias("header"))
+    return f.files.join(first, "file_path", "left")
+
+
 def header_check(spark: SparkSession, feeds: list[OpenFeed]) -> DataFrame:
     """Every file's header against its contract: one row per differing
     position (``file_path, position, actual, expected``)."""
@@ -70,9 +76,7 @@ def header_check(spark: SparkSession, feeds: list[OpenFeed]) -> DataFrame:
     for f in feeds:
         if f.lines is None or f.contract is None:
             continue
-        headers = f.lines.filter(F.col("line_no") == 1).select(
-            "file_path", header_text(F.col("line")).alias("header"))
-        parts.append(header_differences(headers, f.contract, f.feed.delimiter))
+        parts.append(header_differences(_headers(f), f.contract, f.feed.delimiter))
     return union_all(spark, parts, "file_path string, position int, actual string, expected string")
 
 
@@ -83,7 +87,7 @@ def header_drift(spark: SparkSession, feeds: list[OpenFeed]) -> DataFrame:
     for f in feeds:
         if f.lines is None or f.contract is None:
             continue
-        headers = f.lines.filter(F.col("line_no") == 1).select(header_text(F.col("line")).alias("header"))
+        headers = _headers(f)
         parts.append(headers.groupBy("header").agg(F.count(F.lit(1)).alias("files"))
                      .select(F.lit(f.feed.job_name).alias("job_name"), "header", "files",
                              header_matches(F.col("header"), f.contract, f.feed.delimiter).alias("matches")))

@@ -7,7 +7,8 @@ storage with ``landing_root`` (a local folder, ``hdfs://...``,
 ``s3a://...``). Reported paths are the logical ones.
 
 ``read_lines`` reads files once with Spark's text source (``\\n`` ends a
-line, so a CRLF file keeps its ``\\r``), stages the lines as Parquet in
+line, so a CRLF file keeps its ``\\r``; a leading UTF-8 byte-order mark
+is dropped by the line reader), stages the lines as Parquet in
 the shared scratch folder, and numbers them per file without a window
 over whole files: each input split gets its line count, splits of a file
 are summed in order, and a line's number is its split's offset plus its
@@ -16,6 +17,7 @@ position in the split. The offset table has one row per split.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
@@ -32,10 +34,7 @@ LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType(), False),
 ])
 
-FILES_SCHEMA = T.StructType([
-    T.StructField("file_path", T.StringType(), False),
-    T.StructField("size", T.LongType(), False),
-])
+FILES_SCHEMA = T.StructType([T.StructField("file_path", T.StringType(), False)])
 
 
 @dataclass(frozen=True)
@@ -95,18 +94,25 @@ def logical_path(uri: Column, landing_root: str) -> Column:
     return F.when(path.startswith(root_path + "/"), F.substring(path, len(root_path) + 1, 1 << 30)).otherwise(path)
 
 
+def logical_path_text(uri: str, landing_root: str) -> str:
+    """``logical_path`` for one URI on the driver."""
+    root_path = urlparse(landing_root).path.rstrip("/")
+    path = re.sub(r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "", uri)
+    return path[len(root_path):] if path.startswith(root_path + "/") else path
+
+
 def list_files(spark: SparkSession, landing_root: str, feed: FeedSpec) -> DataFrame:
-    """The feed's files as ``(file_path, size)``; empty when nothing matches.
+    """The feed's files as ``(file_path)``, empty files included; no rows
+    when nothing matches.
 
-    Listing uses the binary-file source with only path and length
-    selected, so no content is read.
+    The listing is the file index Spark builds for a scan (held on the
+    driver for any file scan); no content is read.
     """
     try:
-        listed = spark.read.format("binaryFile").load(feed.glob(landing_root))
+        uris = spark.read.format("binaryFile").load(feed.glob(landing_root)).inputFiles()
     except AnalysisException:
-        return spark.createDataFrame([], FILES_SCHEMA)
-    return listed.select(logical_path(F.col("path"), landing_root).alias("file_path"),
-                         F.col("length").alias("size"))
+        uris = []
+    return spark.createDataFrame([(logical_path_text(u, landing_root),) for u in sorted(uris)], FILES_SCHEMA)
 
 
 def read_lines(spark: SparkSession, landing_root: str, paths: str | list[str]) -> DataFrame:
