@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadgate.operators.joins import left_join_skew_safe
+
 SUSPENSE_ACCOUNT = "1190000000"
 # Birth years that the staff title rule counts, written as text literals.
 TITLE_RULE_YEARS = ("1992", "1993", "1995", "2021")
@@ -120,12 +122,13 @@ def customer_projection(customers: DataFrame, source: str) -> DataFrame:
         F.lit(source).alias("source"))
 
 
-def customer_left_join(web: DataFrame, master: DataFrame) -> DataFrame:
-    """Web customers left-joined to master customers on the exact id."""
+def customer_left_join(web: DataFrame, master: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+    """Web customers left-joined to master customers on the exact id; a
+    customer with very many master rows is split across tasks."""
     w = web.select(F.col("`Customer Id`").alias("customer_id"), F.col("Email").alias("web_email"))
     m = master.select(F.col("`Customer Id`").alias("m_id"), F.col("Email").alias("master_email"),
                       F.col("Country").alias("master_country"))
-    return (w.join(m, w["customer_id"] == m["m_id"], "left")
+    return (left_join_skew_safe(w, m, "customer_id", "m_id", hot_rows=hot_rows)
             .select("customer_id", "web_email", "master_email", "master_country"))
 
 

@@ -8,6 +8,7 @@ report says otherwise.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,7 +27,7 @@ from loadgate.operators.validate import (
     value_check_rows,
 )
 from loadgate.sources.delimited import over_length_counts, typed_feed, with_fields
-from loadgate.sources.landing import FeedSpec, collect_feeds, list_files, read_lines
+from loadgate.sources.landing import FeedSpec, collect_feeds, files_frame, list_file_paths, read_lines
 
 
 @dataclass
@@ -42,19 +43,25 @@ class OpenFeed:
 
 
 def open_feeds(spark: SparkSession, manifest: DataFrame, contracts: DataFrame, landing_root: str,
-               jobs: list[str] | None = None) -> list[OpenFeed]:
+               jobs: list[str] | None = None, parallelism: int = 4) -> list[OpenFeed]:
     """The distinct enabled feeds (first manifest row per job name), each
-    with its contract, file list and staged lines (None without files)."""
+    with its contract, file list and staged lines (None without files).
+    Feeds are listed and staged concurrently on a bounded thread pool."""
     contract_map = load_contracts(contracts)
-    seen, opened = set(), []
+    seen, chosen = set(), []
     for feed in collect_feeds(manifest):
         if feed.job_name in seen or (jobs is not None and feed.job_name not in jobs):
             continue
         seen.add(feed.job_name)
-        files = list_files(spark, landing_root, feed)
-        lines = None if files.isEmpty() else read_lines(spark, landing_root, feed.glob(landing_root))
-        opened.append(OpenFeed(feed, contract_map.get(feed.file_name), lines, files))
-    return opened
+        chosen.append(feed)
+
+    def open_one(feed: FeedSpec) -> OpenFeed:
+        paths = list_file_paths(spark, landing_root, feed)
+        lines = read_lines(spark, landing_root, feed.glob(landing_root)) if paths else None
+        return OpenFeed(feed, contract_map.get(feed.file_name), lines, files_frame(spark, paths))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(open_one, chosen))
 
 
 def union_all(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame:

@@ -101,18 +101,29 @@ def logical_path_text(uri: str, landing_root: str) -> str:
     return path[len(root_path):] if path.startswith(root_path + "/") else path
 
 
-def list_files(spark: SparkSession, landing_root: str, feed: FeedSpec) -> DataFrame:
-    """The feed's files as ``(file_path)``, empty files included; no rows
-    when nothing matches.
+def list_file_paths(spark: SparkSession, landing_root: str, feed: FeedSpec) -> list[str]:
+    """Logical paths of the feed's files, empty files included; empty when
+    nothing matches.
 
-    The listing is the file index Spark builds for a scan (held on the
-    driver for any file scan); no content is read.
+    The listing is the file index Spark builds for any file scan (held on
+    the driver, listed in parallel for many folders); no content is read
+    and no job runs.
     """
     try:
         uris = spark.read.format("binaryFile").load(feed.glob(landing_root)).inputFiles()
     except AnalysisException:
         uris = []
-    return spark.createDataFrame([(logical_path_text(u, landing_root),) for u in sorted(uris)], FILES_SCHEMA)
+    return sorted(logical_path_text(u, landing_root) for u in uris)
+
+
+def files_frame(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``(file_path)`` rows of a listing."""
+    return spark.createDataFrame([(p,) for p in paths], FILES_SCHEMA)
+
+
+def list_files(spark: SparkSession, landing_root: str, feed: FeedSpec) -> DataFrame:
+    """The feed's files as ``(file_path)`` rows (see ``list_file_paths``)."""
+    return files_frame(spark, list_file_paths(spark, landing_root, feed))
 
 
 def read_lines(spark: SparkSession, landing_root: str, paths: str | list[str]) -> DataFrame:
@@ -156,7 +167,6 @@ def number_lines(staged: DataFrame, landing_root: str) -> DataFrame:
 
 def feed_lines(spark: SparkSession, landing_root: str, feed: FeedSpec) -> DataFrame | None:
     """Numbered lines of a feed's files, or None when no file matches."""
-    files = list_files(spark, landing_root, feed)
-    if files.isEmpty():
+    if not list_file_paths(spark, landing_root, feed):
         return None
     return read_lines(spark, landing_root, feed.glob(landing_root))
