@@ -142,9 +142,9 @@ class Contract:
 
 
 def load_contracts(contracts: DataFrame, names: list[str] | None = None) -> dict[str, Contract]:
-    """Contracts by name, collected from the (small) contract control table."""
-    typed = contracts.select("contract_name", "position", "column_name", "data_type").distinct()
-    typed = typed.select(
+    """Contracts by name, collected from the (small) contract control table;
+    exactly repeated rows count once."""
+    typed = contracts.select(
         "contract_name", F.col("position").cast("int").alias("position"), "column_name", "data_type",
         spark_type_of(F.col("data_type")).alias("spark_type"),
         max_length_of(F.col("data_type")).alias("max_length"),
@@ -152,7 +152,7 @@ def load_contracts(contracts: DataFrame, names: list[str] | None = None) -> dict
     if names is not None:
         typed = typed.filter(F.col("contract_name").isin(list(names)))
     by_name: dict[str, list[ContractColumn]] = {}
-    for r in typed.collect():
+    for r in set(typed.collect()):
         by_name.setdefault(r.contract_name, []).append(
             ContractColumn(r.position, r.column_name, r.data_type, r.spark_type, r.max_length))
     return {

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from loadgate.session import join_small, scratch_path
+from loadgate.session import BROADCAST_MAX_ROWS, join_small, scratch_path
 
 LINES_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType(), False),
@@ -78,13 +78,15 @@ def enabled_feeds(manifest: DataFrame) -> DataFrame:
 
 
 def collect_feeds(manifest: DataFrame, batch_names: list[str] | None = None) -> list[FeedSpec]:
-    """Enabled feeds as specs on the driver (the manifest is a control table)."""
-    feeds = enabled_feeds(manifest)
+    """Enabled feeds as specs on the driver (the manifest is a control
+    table), exact repeats once, sorted by batch and job."""
+    feeds = manifest.filter(F.col("flag") == 1).select(
+        "batch_name", "job_name", "source_directory", "file_name", "file_type",
+        F.coalesce(F.col("delimiter"), F.lit("|")).alias("delimiter"))
     if batch_names is not None:
         feeds = feeds.filter(F.col("batch_name").isin(list(batch_names)))
-    rows = feeds.orderBy("batch_name", "job_name", "source_directory", "file_name", "file_type").collect()
-    return [FeedSpec(r.batch_name, r.job_name, r.source_directory, r.file_name, r.file_type, r.delimiter)
-            for r in rows]
+    specs = {FeedSpec(*r) for r in feeds.collect()}
+    return sorted(specs, key=lambda f: (f.batch_name, f.job_name, f.source_directory, f.file_name, f.file_type))
 
 
 def logical_path(uri: Column, landing_root: str) -> Column:
@@ -139,25 +141,32 @@ def read_lines(spark: SparkSession, landing_root: str, paths: str | list[str]) -
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("rid"),
                    F.col("value").alias("line")))
+    # Each input split is one (file, block); splits of a file beyond its
+    # first fill a scan partition, so files + partitions bounds the splits.
+    max_splits = len(raw.inputFiles()) + raw.rdd.getNumPartitions()
     staged_path = scratch_path(spark, "lines")
     raw.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    return number_lines(staged, landing_root)
+    return number_lines(staged, landing_root, max_splits)
 
 
-def number_lines(staged: DataFrame, landing_root: str) -> DataFrame:
+def number_lines(staged: DataFrame, landing_root: str, max_splits: int | None = None) -> DataFrame:
     """Line numbers from staged ``(uri, block, rid, line)`` rows.
 
     Row ids are consecutive within an input split, so one row per split
     (its first id and line count) is enough: a running sum over a file's
-    splits gives each split's offset. The split table is joined back,
-    broadcast when its counted size allows.
+    splits gives each split's offset. The split table is joined back; it
+    is broadcast when ``max_splits`` (an upper bound on its rows) allows,
+    else its rows are counted first.
     """
     splits = staged.groupBy("uri", "block").agg(F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("uri").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("uri", "block", "first_rid",
                            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
-    numbered = join_small(staged, splits, ["uri", "block"])
+    if max_splits is not None and max_splits <= BROADCAST_MAX_ROWS:
+        numbered = staged.join(F.broadcast(splits), ["uri", "block"])
+    else:
+        numbered = join_small(staged, splits, ["uri", "block"])
     return numbered.select(
         logical_path(F.col("uri"), landing_root).alias("file_path"),
         (F.col("offset") + F.col("rid") - F.col("first_rid") + 1).alias("line_no"),
