@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.functions.text import money_amount
-from loadgate.session import join_small
+from loadgate.session import join_small, scratch_path
+from loadgate.sources.landing import logical_path
 
 CELL_SCHEMA = ("workbook_path string, sheet_name string, sheet_index int, cell_ref string, "
                "cell_type string, value string")
@@ -90,10 +91,19 @@ def _cells_of_batches(batches):
             names=cols)
 
 
-def read_workbook_cells(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Every stored cell of the workbooks at ``paths`` (globs allowed)."""
+def read_workbook_cells(spark: SparkSession, paths: str | list[str], landing_root: str | None = None) -> DataFrame:
+    """Every stored cell of the workbooks at ``paths`` (globs allowed).
+
+    With ``landing_root``, workbook paths are reported relative to it. The
+    cells are staged as Parquet in the shared scratch folder, so the
+    workbooks are unzipped once however many passes follow.
+    """
     files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    return files.mapInArrow(_cells_of_batches, CELL_SCHEMA)
+    if landing_root is not None:
+        files = files.select(logical_path(F.col("path"), landing_root).alias("path"), "content")
+    staged = scratch_path(spark, "cells")
+    files.mapInArrow(_cells_of_batches, CELL_SCHEMA).write.parquet(staged)
+    return spark.read.parquet(staged)
 
 
 def column_letters(cell_ref: Column) -> Column:
