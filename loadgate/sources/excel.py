@@ -166,7 +166,9 @@ def sheet_table(cells: DataFrame, sheet_name: str | None = None, last_row: int |
     headed = headed_cells(cells)
 
     def pick(name: str) -> Column:
-        return F.max(F.when(F.col("header") == name, F.struct("cell_type", "value")))
+        # A row has at most one cell per column; collecting it keeps the
+        # aggregation hash-based (a max of strings would sort every cell).
+        return F.get(F.collect_list(F.when(F.col("header") == name, F.struct("cell_type", "value"))), 0)
 
     rows = (headed.groupBy("workbook_path", "sheet_name", "row")
             .agg(pick("NAV_DATE").alias("d"), pick("AMT").alias("a"), pick("FUND_CODE").alias("f")))
