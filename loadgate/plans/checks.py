@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadgate.operators import rules as R
 from loadgate.operators.sinks import write_parquet
@@ -65,13 +64,15 @@ def parse_batch_names(batches) -> list[str] | None:
 
 def load_then_check(spark: SparkSession, manifest: DataFrame, contracts: DataFrame, rules: DataFrame,
                     scripts: DataFrame, landing_root: str, output_root: str, reject_root: str | None = None,
-                    batches=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+                    batches=None, report_root: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Load the chosen batches (all manifest batches by default); run a
     batch's rules only when all its enabled feeds loaded and no table its
     rules need is missing.
 
     Returns ``(summary, load_report, rule_report)``: one summary row per
-    chosen batch, the batch load report, and the timed rule report.
+    chosen batch, the batch load report, and the timed rule report. With
+    ``report_root`` the load and rule reports are also written there as
+    Parquet (``load_report`` and ``rule_report``).
     """
     chosen = parse_batch_names(batches)
     known = [r.batch_name for r in manifest.select("batch_name").distinct().orderBy("batch_name").collect()]
@@ -100,16 +101,9 @@ def load_then_check(spark: SparkSession, manifest: DataFrame, contracts: DataFra
         ran = R.run_rules(spark, R.collect_rules(rules, [batch]), published, scripts_map)
         all_ran.extend(ran)
         summary.append((batch, ok, failed, len(ran), sum(1 for _, o in ran if o.status == R.FAILED), True))
-    return (spark.createDataFrame(summary, CHECK_SCHEMA), load_report, R.suite_report(spark, all_ran))
-
-
-def typed_feed_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
-    """``job_name, rows`` of registered typed feeds."""
-    parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("job_name"), "rows")
-             for n, p in tables.items()]
-    if not parts:
-        return spark.createDataFrame([], "job_name string, rows bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rule_report = R.suite_report(spark, all_ran)
+    if report_root is not None:
+        write_parquet(load_report, f"{report_root.rstrip('/')}/load_report")
+        write_parquet(rule_report, f"{report_root.rstrip('/')}/rule_report")
+    return (spark.createDataFrame(summary, CHECK_SCHEMA), load_report, rule_report)
+
