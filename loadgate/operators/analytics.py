@@ -135,3 +135,14 @@ def customer_left_join(web: DataFrame, master: DataFrame, hot_rows: int = 1_000_
 def limit_rows(df: DataFrame, order: list[str], n: int) -> DataFrame:
     """The first ``n`` rows in a repeatable order (a bounded top-k)."""
     return df.orderBy(*order).limit(n)
+
+
+def widen_columns(df: DataFrame, width: int = 240, prefix: str = "Cloned_") -> DataFrame:
+    """Append ``width`` columns for a fixed-layout output: a copy of each
+    existing column named ``<prefix><name>``, then empty-text fillers named
+    ``<prefix><i>`` (1-based position among the appended columns). One
+    projection, however wide."""
+    names = df.columns
+    extra = [F.col(f"`{names[i]}`").alias(f"{prefix}{names[i]}") if i < len(names)
+             else F.lit("").alias(f"{prefix}{i + 1}") for i in range(width)]
+    return df.select(*[F.col(f"`{n}`") for n in names], *extra)

@@ -15,3 +15,11 @@ def test_matches_plain_left_join(spark):
     assert Counter(map(tuple, got.collect())) == want
     cold = left_join_skew_safe(left, right, "lk", "rk", hot_rows=1000)
     assert Counter(map(tuple, cold.collect())) == want
+
+
+def test_widen_columns(spark):
+    from loadgate.operators.analytics import widen_columns
+    df = spark.createDataFrame([(1, "a b")], "`A` int, `B c` string")
+    wide = widen_columns(df, width=5)
+    assert wide.columns == ["A", "B c", "Cloned_A", "Cloned_B c", "Cloned_3", "Cloned_4", "Cloned_5"]
+    assert tuple(wide.first()) == (1, "a b", 1, "a b", "", "", "")
