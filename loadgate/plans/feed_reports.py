@@ -26,7 +26,7 @@ from loadgate.operators.validate import (
     rejected_rows,
     value_check_rows,
 )
-from loadgate.sources.delimited import over_length_counts, typed_feed, with_fields
+from loadgate.sources.delimited import over_length_counts, parser, typed_feed, with_fields
 from loadgate.sources.landing import FeedSpec, collect_feeds, files_frame, list_file_paths, read_lines
 
 
@@ -57,8 +57,10 @@ def open_feeds(spark: SparkSession, manifest: DataFrame, contracts: DataFrame, l
 
     def open_one(feed: FeedSpec) -> OpenFeed:
         paths = list_file_paths(spark, landing_root, feed)
-        lines = read_lines(spark, landing_root, feed.glob(landing_root)) if paths else None
-        return OpenFeed(feed, contract_map.get(feed.file_name), lines, files_frame(spark, paths))
+        contract = contract_map.get(feed.file_name)
+        parse = parser(contract, feed.delimiter) if contract is not None and contract.is_valid else None
+        lines = read_lines(spark, landing_root, feed.glob(landing_root), parse) if paths else None
+        return OpenFeed(feed, contract, lines, files_frame(spark, paths))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(open_one, chosen))

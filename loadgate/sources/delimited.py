@@ -1,10 +1,11 @@
 """Delimited feeds read from numbered lines.
 
 Every function takes the ``(file_path, line_no, line)`` rows of
-``sources.landing.read_lines`` (or any DataFrame of that shape). Line 1 of
-each file is its header; a *data line* is any later line that is not
-empty once one trailing ``\\r`` is dropped. Fields bind to contract
-columns by position.
+``sources.landing.read_lines`` (or any DataFrame of that shape), possibly
+already carrying the columns of ``parse_lines`` when the lines were
+parsed while staged. Line 1 of each file is its header; a *data line* is
+any later line that is not empty once one trailing ``\\r`` is dropped.
+Fields bind to contract columns by position.
 """
 
 from __future__ import annotations
@@ -33,32 +34,58 @@ def raw_field(i: int) -> Column:
     return F.get(F.col("fields"), i)
 
 
-def typed_columns(contract: Contract) -> list[Column]:
-    """The contract's columns typed from ``fields``: missing, blank or
-    unparseable values are null."""
-    return [parse_value(raw_field(c.position), c.spark_type).alias(c.name) for c in contract.columns]
+def value_column(position: int) -> str:
+    return f"v_{position}"
 
 
-def wrong_field_count(contract: Contract) -> Column:
-    return F.col("n_fields") != len(contract.columns)
+def parse_lines(lines: DataFrame, contract: Contract, delimiter: str) -> DataFrame:
+    """Parse every row's ``line`` as a data line of ``contract``.
 
+    Adds ``empty_text`` (nothing but a ``\\r``), ``n_fields``, one typed
+    value ``v_<position>`` per contract column, ``blank_<position>`` and
+    ``bad_<position>`` for each checked column, and ``error_details``. It
+    needs no line numbers, so it runs in the same pass that stages the
+    text; later passes read these columns instead of parsing again.
+    """
+    split = (lines.withColumn("text", drop_cr(F.col("line")))
+             .withColumn("fields", split_fields(F.col("text"), delimiter)))
+    cols = {"empty_text": F.col("text") == "", "n_fields": F.size("fields")}
+    for c in contract.columns:
+        cols[value_column(c.position)] = parse_value(raw_field(c.position), c.spark_type)
+        if is_checked_type(c.spark_type):
+            cols[f"blank_{c.position}"] = is_blank(raw_field(c.position))
+            cols[f"bad_{c.position}"] = is_unparseable(raw_field(c.position), c.spark_type)
+    parsed = split.withColumns(cols)
+    return parsed.withColumn("error_details", _error_details(contract)).drop("text", "fields")
 
-def bad_columns(contract: Contract) -> list[tuple[str, Column]]:
-    """(name, flag) for each checked column whose value is not blank and
-    does not parse."""
-    return [(c.name, is_unparseable(raw_field(c.position), c.spark_type))
-            for c in contract.columns if is_checked_type(c.spark_type)]
 
+def parser(contract: Contract, delimiter: str):
+    """``parse_lines`` as a one-argument function, for staging."""
+    return lambda lines: parse_lines(lines, contract, delimiter)
 
-def error_details(contract: Contract) -> Column:
-    """Why a data line is rejected, or null when it is accepted.
 
-    A wrong field count gives ``field count N, expected M``; otherwise each
-    unparseable checked column gives ``<column> unparseable``, in contract
-    order, joined by ``; ``. Blanks and long strings never reject.
-    """
+def with_parsed(lines: DataFrame, contract: Contract, delimiter: str) -> DataFrame:
+    """Numbered lines with the parsed columns (parsing only when the lines
+    were not staged parsed), plus ``text`` and ``is_data``."""
+    if "error_details" not in lines.columns:
+        lines = parse_lines(lines, contract, delimiter)
+    return (lines.withColumn("text", drop_cr(F.col("line")))
+            .withColumn("is_data", (F.col("line_no") > 1) & ~F.col("empty_text")))
+
+
+def typed_columns(contract: Contract) -> list[Column]:
+    """The contract's typed columns of parsed lines, by name."""
+    return [F.col(value_column(c.position)).alias(c.name) for c in contract.columns]
+
+
+def wrong_field_count(contract: Contract) -> Column:
+    return F.col("n_fields") != len(contract.columns)
+
+
+def _error_details(contract: Contract) -> Column:
     m = len(contract.columns)
-    per_column = [F.when(flag, F.lit(f"{name} unparseable")) for name, flag in bad_columns(contract)]
+    per_column = [F.when(F.col(f"bad_{c.position}"), F.lit(f"{c.name} unparseable"))
+                  for c in contract.columns if is_checked_type(c.spark_type)]
     joined = F.concat_ws("; ", *per_column) if per_column else F.lit("")
     return (F.when(wrong_field_count(contract),
                    F.format_string(f"field count %d, expected {m}", F.col("n_fields")))
@@ -67,27 +94,31 @@ def error_details(contract: Contract) -> Column:
 
 def typed_feed(lines: DataFrame, contract: Contract, delimiter: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """The typed feed: one row per data line with the contract's columns,
-    after any line columns named in ``keep`` (such as ``file_path``)."""
-    return with_fields(lines, delimiter).filter("is_data").select(*keep, *typed_columns(contract))
+    after any line columns named in ``keep`` (such as ``file_path``).
+
+    Missing, blank or unparseable values are null; text is kept exactly
+    except that an empty field is null."""
+    return with_parsed(lines, contract, delimiter).filter("is_data").select(*keep, *typed_columns(contract))
 
 
 def permissive_feed(lines: DataFrame, contract: Contract, delimiter: str) -> DataFrame:
     """Every data line with its typed values, plus ``corrupt_record``: the
-    line text (without ``\\r``) when the line is malformed, else null."""
-    parsed = with_fields(lines, delimiter).filter("is_data")
-    malformed = wrong_field_count(contract)
-    for _, flag in bad_columns(contract):
-        malformed = malformed | flag
+    line text (without ``\\r``) when the line is malformed (a wrong field
+    count, or a non-blank checked value that does not parse), else null."""
+    parsed = with_parsed(lines, contract, delimiter).filter("is_data")
     return parsed.select("file_path", "line_no", *typed_columns(contract),
-                         F.when(malformed, F.col("text")).alias("corrupt_record"))
+                         F.when(F.col("error_details").isNotNull(), F.col("text")).alias("corrupt_record"))
 
 
 def rejected_lines(lines: DataFrame, contract: Contract, delimiter: str) -> DataFrame:
-    """Rejected data lines: ``file_path, line_no, raw_line, error_details``."""
-    parsed = with_fields(lines, delimiter).filter("is_data")
-    return (parsed.select("file_path", "line_no", F.col("text").alias("raw_line"),
-                          error_details(contract).alias("error_details"))
-            .filter(F.col("error_details").isNotNull()))
+    """Rejected data lines: ``file_path, line_no, raw_line, error_details``.
+
+    A wrong field count gives ``field count N, expected M``; otherwise each
+    unparseable checked column gives ``<column> unparseable``, in contract
+    order, joined by ``; ``. Blanks and long strings never reject."""
+    parsed = with_parsed(lines, contract, delimiter)
+    return (parsed.filter(F.col("is_data") & F.col("error_details").isNotNull())
+            .select("file_path", "line_no", F.col("text").alias("raw_line"), "error_details"))
 
 
 def string_fields(lines: DataFrame, delimiter: str) -> DataFrame:
@@ -159,5 +190,3 @@ def over_length_counts(contract: Contract) -> list[Column]:
             for c in contract.columns if c.max_length is not None]
 
 
-def blank_flag(position: int) -> Column:
-    return is_blank(raw_field(position))

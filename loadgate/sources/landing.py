@@ -128,19 +128,23 @@ def list_files(spark: SparkSession, landing_root: str, feed: FeedSpec) -> DataFr
     return files_frame(spark, list_file_paths(spark, landing_root, feed))
 
 
-def read_lines(spark: SparkSession, landing_root: str, paths: str | list[str]) -> DataFrame:
+def read_lines(spark: SparkSession, landing_root: str, paths: str | list[str], parse=None) -> DataFrame:
     """Every line of the files at ``paths`` as ``(file_path, line_no, line)``.
 
     ``line_no`` is 1-based within each file. The text is read once and
     staged as Parquet in the shared scratch folder, so later passes
     (checks, reject samples, publishing) read columns, not text, and a
-    lost executor never forces the text to be parsed again.
+    lost executor never forces the text to be read again. ``parse``, a
+    function adding columns computed from ``line`` alone, runs in that
+    same pass and its columns are staged too.
     """
     raw = (spark.read.format("text").option("lineSep", "\n").load(paths)
            .select(F.col("_metadata.file_path").alias("uri"),
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("rid"),
                    F.col("value").alias("line")))
+    if parse is not None:
+        raw = parse(raw)
     # Each input split is one (file, block); splits of a file beyond its
     # first fill a scan partition, so files + partitions bounds the splits.
     max_splits = len(raw.inputFiles()) + raw.rdd.getNumPartitions()
@@ -167,10 +171,12 @@ def number_lines(staged: DataFrame, landing_root: str, max_splits: int | None =
         numbered = staged.join(F.broadcast(splits), ["uri", "block"])
     else:
         numbered = join_small(staged, splits, ["uri", "block"])
+    extra = [c for c in staged.columns if c not in ("uri", "block", "rid", "line")]
     return numbered.select(
         logical_path(F.col("uri"), landing_root).alias("file_path"),
         (F.col("offset") + F.col("rid") - F.col("first_rid") + 1).alias("line_no"),
         F.col("line"),
+        *extra,
     )
 
 

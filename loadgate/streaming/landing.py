@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadgate.operators.contracts import Contract
 from loadgate.operators.validate import checked_columns, file_profile, header_matches, rejected_rows
 from loadgate.session import scratch_path
-from loadgate.sources.delimited import typed_feed
+from loadgate.sources.delimited import parse_lines, typed_feed
 from loadgate.sources.landing import FeedSpec, number_lines
 
 STATUS_SCHEMA = "file_path string, rows_read bigint, status string, rows_published bigint"
@@ -43,7 +43,8 @@ def _process_batch(spark: SparkSession, contract: Contract, feed: FeedSpec, land
                    out_root: str, staging_root: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         staged_path = f"{staging_root}/batch_id={batch_id}"
-        batch.withColumn("rid", F.monotonically_increasing_id()).write.mode("overwrite").parquet(staged_path)
+        staged = parse_lines(batch.withColumn("rid", F.monotonically_increasing_id()), contract, feed.delimiter)
+        staged.write.mode("overwrite").parquet(staged_path)
         lines = number_lines(spark.read.parquet(staged_path), landing_root)
         profile = file_profile(lines, contract, feed.delimiter).withColumn(
             "passed", file_passes(contract, feed.delimiter))
