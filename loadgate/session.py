@@ -7,6 +7,7 @@ executor can read them and a lost executor never loses them.
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,33 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_CREATED: set[str] = set()
+_CREATED_LOCK = threading.Lock()
+
+
 def scratch_path(spark: SparkSession, kind: str) -> str:
     """A fresh, unique folder path under the scratch root."""
-    return f"{scratch_root(spark)}/loadgate/{kind}-{uuid.uuid4().hex}"
+    path = f"{scratch_root(spark)}/loadgate/{kind}-{uuid.uuid4().hex}"
+    with _CREATED_LOCK:
+        _CREATED.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> bool:
+    """Delete a scratch folder made by ``scratch_path`` in this process,
+    once nothing reads it any more; any other path is left alone.
+
+    Uses the Hadoop file system of the path, so it works on every storage
+    Spark writes to. Returns whether a folder was deleted.
+    """
+    with _CREATED_LOCK:
+        if path not in _CREATED:
+            return False
+        _CREATED.discard(path)
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.delete(hadoop_path, True))
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",

@@ -129,7 +129,14 @@ def list_files(spark: SparkSession, landing_root: str, feed: FeedSpec) -> DataFr
 
 
 def read_lines(spark: SparkSession, landing_root: str, paths: str | list[str], parse=None) -> DataFrame:
-    """Every line of the files at ``paths`` as ``(file_path, line_no, line)``.
+    """Every line of the files at ``paths``; see ``stage_lines``."""
+    return stage_lines(spark, landing_root, paths, parse)[1]
+
+
+def stage_lines(spark: SparkSession, landing_root: str, paths: str | list[str],
+                parse=None) -> tuple[str, DataFrame]:
+    """Every line of the files at ``paths`` as ``(file_path, line_no, line)``,
+    with the folder it is staged in.
 
     ``line_no`` is 1-based within each file. The text is read once and
     staged as Parquet in the shared scratch folder, so later passes
@@ -151,7 +158,7 @@ def read_lines(spark: SparkSession, landing_root: str, paths: str | list[str], p
     staged_path = scratch_path(spark, "lines")
     raw.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    return number_lines(staged, landing_root, max_splits)
+    return staged_path, number_lines(staged, landing_root, max_splits)
 
 
 def number_lines(staged: DataFrame, landing_root: str, max_splits: int | None = None) -> DataFrame:

@@ -83,3 +83,16 @@ def test_invalid_value_sample_ranks_with_repeats(spark, workdir):
     assert [r.rank for r in sample] == list(range(1, 101))
     assert [r.value for r in sample] == ["n/a"] * 100
     assert {r.column_name for r in sample} == {"AMT"}
+
+
+def test_load_removes_its_staging(spark, workdir):
+    import os
+    from loadgate.session import scratch_root
+    land = f"{workdir}/land"
+    write_file(f"{land}/t/T_1.csv", [HEADER, "1|1.50|a|2024-01-02"])
+    root = scratch_root(spark).replace("file:", "")
+    before = set(os.listdir(f"{root}/loadgate")) if os.path.isdir(f"{root}/loadgate") else set()
+    feed = FeedSpec("B", "TJOB", "/t", "T", "csv", "|")
+    assert validated_load(spark, feed, contracts(spark), land, f"{workdir}/out").first().Status == "Successful"
+    after = set(os.listdir(f"{root}/loadgate"))
+    assert not [d for d in after - before if d.startswith("lines-")]
