@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadgate.operators.rules import table_source
+
 PLACEHOLDER = "__TABLE__"
 METRIC_SCHEMA = "set_name string, check_no int, check_name string, result string, is_error boolean"
 
@@ -26,14 +28,15 @@ def first_value_text(df: DataFrame) -> str | None:
     return None if row is None else row.v
 
 
-def run_metric_set(spark: SparkSession, metrics: DataFrame, set_name: str, target_path: str) -> DataFrame:
-    """Run every metric of one set against the Parquet table at ``target_path``."""
+def run_metric_set(spark: SparkSession, metrics: DataFrame, set_name: str, target: str) -> DataFrame:
+    """Run every metric of one set against ``target``: a Parquet path or a
+    ``global_temp.<view>``."""
     rows = (metrics.filter(F.col("set_name") == set_name)
             .select("set_name", "check_no", "check_name", "sql_template").distinct()
             .orderBy("check_no").collect())
     session = spark.newSession()
     view = f"metric_target_{uuid.uuid4().hex}"
-    session.read.parquet(target_path).createOrReplaceTempView(view)
+    table_source(session, target).createOrReplaceTempView(view)
     out = []
     for r in rows:
         try:

@@ -8,8 +8,8 @@ rows, has a ``CNT`` column and every ``CNT`` is 0; ``Result`` is the sum
 of ``CNT`` as text (null when any ``CNT`` is null).
 
 Each rule runs in its own ``SparkSession.newSession()``: tables are
-registered there from Parquet paths, so views a script creates are seen
-by that script only. Judging a result is one aggregation on the
+registered there by name, from Parquet paths or from global views shared
+by all sessions, so views a script creates are seen by that script only. Judging a result is one aggregation on the
 cluster; only a one-row summary reaches the driver. Spark parses every
 query and script itself (a script runs as a ``BEGIN ... END`` compound
 statement).
@@ -125,12 +125,23 @@ def scripts_by_path(scripts: DataFrame) -> dict[str, str]:
     return {r.script_path: r.script_text for r in scripts.select("script_path", "script_text").collect()}
 
 
+GLOBAL_PREFIX = "global_temp."
+
+
+def table_source(session: SparkSession, source: str) -> DataFrame:
+    """A table given as a Parquet path or as ``global_temp.<view>``."""
+    if source.startswith(GLOBAL_PREFIX):
+        return session.table(source)
+    return session.read.parquet(source)
+
+
 def rule_session(spark: SparkSession, tables: dict[str, str]) -> SparkSession:
     """A new session sharing the cluster, with each table registered as a
-    temporary view over its Parquet path."""
+    temporary view by name over its source (a Parquet path, or a global
+    temporary view shared by all sessions)."""
     session = spark.newSession()
-    for name, path in tables.items():
-        session.read.parquet(path).createOrReplaceTempView(name)
+    for name, source in tables.items():
+        table_source(session, source).createOrReplaceTempView(name)
     return session
 
 

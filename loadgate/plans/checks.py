@@ -2,31 +2,41 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadgate.operators import rules as R
 from loadgate.operators.sinks import write_parquet
 from loadgate.plans.feed_reports import OpenFeed
 from loadgate.plans.load import SUCCESSFUL, batch_load, output_path
-from loadgate.session import scratch_path
 from loadgate.sources.delimited import typed_feed
 
 CHECK_SCHEMA = ("BatchName string, FeedsLoaded bigint, FeedsFailed bigint, RulesRun bigint, "
                 "RulesFailed bigint, Checked boolean")
 
 
-def stage_typed_feeds(spark: SparkSession, feeds: list[OpenFeed]) -> dict[str, str]:
-    """Write each usable feed's typed rows to the scratch space once and
-    return Parquet paths by job name, for registering in rule sessions."""
+def typed_feed_views(spark: SparkSession, feeds: list[OpenFeed]) -> dict[str, str]:
+    """Expose each usable feed's typed rows to every session as a global
+    temporary view with a unique name, and return the views by job name,
+    for registering under the job name in rule sessions. The views read
+    the staged, already parsed lines, so no second copy is written."""
     tables = {}
     for f in feeds:
         if f.usable:
-            path = scratch_path(spark, f"typed-{f.feed.job_name}")
-            write_parquet(typed_feed(f.lines, f.contract, f.feed.delimiter), path)
-            tables[f.feed.job_name] = path
+            view = f"typed_{f.feed.job_name.lower()}_{uuid.uuid4().hex[:12]}"
+            typed_feed(f.lines, f.contract, f.feed.delimiter).createOrReplaceGlobalTempView(view)
+            tables[f.feed.job_name] = R.GLOBAL_PREFIX + view
     return tables
 
 
+def drop_views(spark: SparkSession, tables: dict[str, str]) -> None:
+    """Drop global views made by ``typed_feed_views``."""
+    for source in tables.values():
+        if source.startswith(R.GLOBAL_PREFIX):
+            spark.catalog.dropGlobalTempView(source[len(R.GLOBAL_PREFIX):])
+
+
 def rule_suite(spark: SparkSession, rules: DataFrame, scripts: DataFrame, tables: dict[str, str],
                batch_names: list[str] | None = None, parallelism: int = 4) -> DataFrame:
     """Run every enabled rule (of the chosen batches) into one timed report."""
