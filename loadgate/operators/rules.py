@@ -32,8 +32,6 @@ FAILED = "Failed"
 ERROR_PREFIX = "Error : "
 
 RULE_SCHEMA = "BatchName string, DqcId string, Result string, Status string, is_error boolean"
-SUITE_SCHEMA = ("BatchName string, DqcId string, StartTime timestamp, EndTime timestamp, Duration string, "
-                "Scripts string, Run bigint, Result string, Status string")
 
 
 # ---------------------------------------------------------------- dependencies

@@ -110,17 +110,6 @@ def permissive_feed(lines: DataFrame, contract: Contract, delimiter: str) -> Dat
                          F.when(F.col("error_details").isNotNull(), F.col("text")).alias("corrupt_record"))
 
 
-def rejected_lines(lines: DataFrame, contract: Contract, delimiter: str) -> DataFrame:
-    """Rejected data lines: ``file_path, line_no, raw_line, error_details``.
-
-    A wrong field count gives ``field count N, expected M``; otherwise each
-    unparseable checked column gives ``<column> unparseable``, in contract
-    order, joined by ``; ``. Blanks and long strings never reject."""
-    parsed = with_parsed(lines, contract, delimiter)
-    return (parsed.filter(F.col("is_data") & F.col("error_details").isNotNull())
-            .select("file_path", "line_no", F.col("text").alias("raw_line"), "error_details"))
-
-
 def string_fields(lines: DataFrame, delimiter: str) -> DataFrame:
     """Every data line as its list of text fields (no typing, no trimming)."""
     return (with_fields(lines, delimiter).filter("is_data")
@@ -135,12 +124,6 @@ def string_columns(lines: DataFrame, names: list[str], delimiter: str) -> DataFr
     return parsed.select("file_path", "line_no", *cols)
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """``(file_path, header)``: line 1 of each file without a byte-order
-    mark and trailing ``\\r``."""
-    return lines.filter(F.col("line_no") == 1).select("file_path", header_text(F.col("line")).alias("header"))
-
-
 def infer_types(lines: DataFrame, delimiter: str) -> DataFrame:
     """Column types inferred from all values of a header-led feed.
 
@@ -188,5 +171,3 @@ def over_length_counts(contract: Contract) -> list[Column]:
     the declared length (nulls do not count)."""
     return [F.count_if(F.char_length(F.col(f"`{c.name}`")) > c.max_length).alias(c.name)
             for c in contract.columns if c.max_length is not None]
-
-

@@ -1,4 +1,4 @@
-"""Other file readers: JSON record arrays and Parquet."""
+"""JSON documents holding arrays of records."""
 
 from __future__ import annotations
 
@@ -23,7 +23,3 @@ def read_json_records(spark: SparkSession, path: str, types: dict[str, str]) ->
     return raw.select(*[
         (F.col(f"`{k}`") if t == "string" else parse_value(F.col(f"`{k}`"), t)).alias(k.replace(" ", "_"))
         for k, t in types.items()])
-
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

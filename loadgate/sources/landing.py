@@ -28,12 +28,6 @@ from pyspark.errors import AnalysisException
 
 from loadgate.session import BROADCAST_MAX_ROWS, join_small, scratch_path
 
-LINES_SCHEMA = T.StructType([
-    T.StructField("file_path", T.StringType(), False),
-    T.StructField("line_no", T.LongType(), False),
-    T.StructField("line", T.StringType(), False),
-])
-
 FILES_SCHEMA = T.StructType([T.StructField("file_path", T.StringType(), False)])
 
 
@@ -68,15 +62,6 @@ def _glob_escape(text: str) -> str:
     return "".join(out)
 
 
-def enabled_feeds(manifest: DataFrame) -> DataFrame:
-    """Manifest rows with ``flag = 1``, exact repeats once. Extra manifest
-    columns are ignored."""
-    return (manifest.filter(F.col("flag") == 1)
-            .select("batch_name", "job_name", "source_directory", "file_name", "file_type",
-                    F.coalesce(F.col("delimiter"), F.lit("|")).alias("delimiter"))
-            .distinct())
-
-
 def collect_feeds(manifest: DataFrame, batch_names: list[str] | None = None) -> list[FeedSpec]:
     """Enabled feeds as specs on the driver (the manifest is a control
     table), exact repeats once, sorted by batch and job."""
@@ -185,10 +170,3 @@ def number_lines(staged: DataFrame, landing_root: str, max_splits: int | None =
         F.col("line"),
         *extra,
     )
-
-
-def feed_lines(spark: SparkSession, landing_root: str, feed: FeedSpec) -> DataFrame | None:
-    """Numbered lines of a feed's files, or None when no file matches."""
-    if not list_file_paths(spark, landing_root, feed):
-        return None
-    return read_lines(spark, landing_root, feed.glob(landing_root))

@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from conftest import write_file
 from loadgate.sources.landing import FeedSpec, list_files, read_lines

@@ -1,7 +1,6 @@
 """Plan shape: parsing stays in the JVM, scans prune columns and aggregate
 partially before shuffling."""
 
-from pyspark.sql import functions as F
 
 from conftest import write_file
 from loadgate.operators.contracts import load_contracts

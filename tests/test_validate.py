@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 
 from conftest import write_file
-from loadgate.operators.contracts import load_contracts
 from loadgate.operators.sinks import read_reject_sample
 from loadgate.plans import feed_reports as FR
 from loadgate.plans.load import batch_load, load_report_messages, validated_load
