@@ -6,7 +6,9 @@ batches); every file is validated on its own as a validated load checks a
 feed: header, field counts, numbers and dates. Then, per batch:
 
 * typed rows of passing files are written to ``<out>/published/batch_id=<n>``;
-* lines of failing files, with the reasons, go to ``<out>/quarantine/batch_id=<n>``;
+* every line of a failing file, with its reject reason, goes to
+  ``<out>/quarantine/batch_id=<n>`` and the file's reasons to
+  ``<out>/quarantine_reasons/batch_id=<n>``;
 * one status row per file goes to ``<out>/status/batch_id=<n>``.
 
 Every write replaces its batch's folder, and the source logs each batch's
@@ -21,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadgate.operators.contracts import Contract
-from loadgate.operators.validate import checked_columns, file_profile, header_matches, rejected_rows
+from loadgate.operators.validate import checked_columns, file_profile, header_matches
 from loadgate.session import scratch_path
-from loadgate.sources.delimited import parse_lines, typed_feed
+from loadgate.sources.delimited import parse_lines, typed_feed, with_parsed
 from loadgate.sources.landing import FeedSpec, number_lines
 
 STATUS_SCHEMA = "file_path string, rows_read bigint, status string, rows_published bigint"
@@ -59,12 +61,33 @@ def _process_batch(spark: SparkSession, contract: Contract, feed: FeedSpec, land
         failed = status.filter(F.col("status") == QUARANTINED).select("file_path")
         (typed_feed(lines.join(F.broadcast(passed), "file_path"), contract, feed.delimiter)
          .write.mode("overwrite").parquet(f"{out_root}/published/batch_id={batch_id}"))
-        reasons = rejected_rows(lines.join(F.broadcast(failed), "file_path"), contract, feed.delimiter,
-                                feed.job_name)
-        reasons.write.mode("overwrite").parquet(f"{out_root}/quarantine/batch_id={batch_id}")
+        quarantined = with_parsed(lines.join(F.broadcast(failed), "file_path"), contract, feed.delimiter)
+        (quarantined.select("file_path", "line_no", "line",
+                            F.when(F.col("is_data"), F.col("error_details")).alias("error_details"))
+         .write.mode("overwrite").parquet(f"{out_root}/quarantine/batch_id={batch_id}"))
+        (profile.filter(~F.col("passed")).select("file_path", F.explode(file_reasons(contract, feed.delimiter))
+                                                  .alias("reason"))
+         .write.mode("overwrite").parquet(f"{out_root}/quarantine_reasons/batch_id={batch_id}"))
     return run
 
 
+def file_reasons(contract: Contract, delimiter: str):
+    """Why a file failed, from its profile row: a header differing from
+    the contract, lines with a wrong field count, and blank or unparseable
+    values per checked column."""
+    m = len(contract.columns)
+    reasons = [
+        F.when(~header_matches(F.col("header"), contract, delimiter),
+               F.concat(F.lit("header differs from the contract: "), F.coalesce(F.col("header"), F.lit("(none)")))),
+        F.when(F.col("wrong_count") > 0,
+               F.format_string(f"%d data lines have a field count other than {m}", F.col("wrong_count"))),
+    ]
+    for c in checked_columns(contract):
+        b, u = F.col(f"blank_{c.position}"), F.col(f"bad_{c.position}")
+        reasons.append(F.when((b + u) > 0, F.format_string(f"{c.name}: %d blank, %d unparseable", b, u)))
+    return F.filter(F.array(*reasons), lambda r: r.isNotNull())
+
+
 def start_landing_stream(spark: SparkSession, feed: FeedSpec, contract: Contract, landing_root: str,
                          out_root: str, checkpoint: str, max_files_per_trigger: int = 1,
                          available_now: bool = True) -> StreamingQuery:

@@ -24,5 +24,9 @@ def test_stream_restart_no_repeats_no_gaps(spark, workdir):
     assert status == {"/in/T_1.csv": (2, "Published", 2), "/in/T_2.csv": (1, "Quarantined", 0),
                       "/in/T_3.csv": (1, "Published", 1), "/in/T_4.csv": (1, "Quarantined", 0)}
     assert sorted(r.ID for r in published_rows(spark, out).collect()) == [1, 1, 3]
-    quarantined = spark.read.parquet(f"{out}/quarantine").filter(F.col("error_details").isNotNull())
-    assert quarantined.count() == 1
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    assert quarantined.count() == 4
+    assert quarantined.filter(F.col("error_details").isNotNull()).count() == 1
+    reasons = {r.file_path: r.reason for r in spark.read.parquet(f"{out}/quarantine_reasons").collect()}
+    assert reasons["/in/T_2.csv"] == "ID: 0 blank, 1 unparseable"
+    assert reasons["/in/T_4.csv"].startswith("header differs from the contract: ID|X")
