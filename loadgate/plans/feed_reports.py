@@ -8,6 +8,7 @@ report says otherwise.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -193,3 +194,27 @@ def glob_matches(spark: SparkSession, feeds: list[OpenFeed]) -> DataFrame:
                      .select(F.lit(f.feed.job_name).alias("job_name"), "file_path",
                              F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines")))
     return union_all(spark, parts, "job_name string, file_path string, data_lines bigint")
+
+
+def landing_calendar(spark: SparkSession, feeds: list[OpenFeed]) -> DataFrame:
+    """Per feed and business date (the ``yyyymmdd`` after the file-name
+    prefix): files landed, how many of them are re-sent copies (a ``_R<n>``
+    before the extension) and their data lines. Missing or doubled days
+    stand out; files without a date in their name have a null date."""
+    parts = []
+    for f in feeds:
+        if f.lines is None:
+            continue
+        name = F.regexp_extract("file_path", r"[^/]*$", 0)
+        per_file = (with_fields(f.lines.select("file_path", "line_no", "line"), f.feed.delimiter)
+                    .groupBy("file_path").agg(F.count_if("is_data").alias("data_lines")))
+        dated = (f.files.join(per_file, "file_path", "left")
+                 .withColumn("business_date", F.try_to_date(F.regexp_extract(
+                     name, rf"^{re.escape(f.feed.file_name)}_([0-9]{{8}})", 1), "yyyyMMdd"))
+                 .withColumn("resent", name.rlike(r"_R[0-9]+\.[^.]*$")))
+        parts.append(dated.groupBy("business_date").agg(
+            F.count(F.lit(1)).alias("files"), F.count_if("resent").alias("resent_files"),
+            F.coalesce(F.sum("data_lines"), F.lit(0)).cast("bigint").alias("data_lines"))
+            .select(F.lit(f.feed.job_name).alias("job_name"), "business_date", "files", "resent_files", "data_lines"))
+    return union_all(spark, parts, "job_name string, business_date date, files bigint, resent_files bigint, "
+                                   "data_lines bigint")

@@ -95,3 +95,16 @@ def test_load_removes_its_staging(spark, workdir):
     assert validated_load(spark, feed, contracts(spark), land, f"{workdir}/out").first().Status == "Successful"
     after = set(os.listdir(f"{root}/loadgate"))
     assert not [d for d in after - before if d.startswith("lines-")]
+
+
+def test_landing_calendar(spark, workdir):
+    import datetime as dt
+    land = f"{workdir}/land"
+    write_file(f"{land}/t/T_20240105_000001.csv", [HEADER, "1|1|a|2024-01-01", ""])
+    write_file(f"{land}/t/T_20240105_000001_R1.csv", [HEADER, "1|1|a|2024-01-01"])
+    write_file(f"{land}/t/T_20240107_000002.csv", [HEADER])
+    write_file(f"{land}/t/T_nodate.csv", [HEADER, "1|1|a|2024-01-01", "2|1|a|2024-01-01"])
+    m = manifest(spark, [("B", "TJOB", "/t", "T", "csv", 1, "|")])
+    feeds = FR.open_feeds(spark, m, contracts(spark), land)
+    got = {r.business_date: (r.files, r.resent_files, r.data_lines) for r in FR.landing_calendar(spark, feeds).collect()}
+    assert got == {dt.date(2024, 1, 5): (2, 1, 2), dt.date(2024, 1, 7): (1, 0, 0), None: (1, 0, 2)}
