@@ -143,22 +143,32 @@ def stage_lines(spark: SparkSession, landing_root: str, paths: str | list[str],
     staged_path = scratch_path(spark, "lines")
     raw.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    return staged_path, number_lines(staged, landing_root, max_splits)
+    # The split table is small and every later pass needs it: write it once
+    # (a folder starting with "_" is not part of the staged table).
+    split_offsets(staged).write.parquet(f"{staged_path}/_splits")
+    splits = spark.read.parquet(f"{staged_path}/_splits")
+    return staged_path, number_lines(staged, landing_root, max_splits, splits)
 
 
-def number_lines(staged: DataFrame, landing_root: str, max_splits: int | None = None) -> DataFrame:
-    """Line numbers from staged ``(uri, block, rid, line)`` rows.
+def split_offsets(staged: DataFrame) -> DataFrame:
+    """One row per input split: ``uri, block, first_rid, offset``.
 
-    Row ids are consecutive within an input split, so one row per split
-    (its first id and line count) is enough: a running sum over a file's
-    splits gives each split's offset. The split table is joined back; it
-    is broadcast when ``max_splits`` (an upper bound on its rows) allows,
-    else its rows are counted first.
-    """
+    Row ids are consecutive within an input split, so a split's first id
+    and line count are enough; a running sum over a file's splits gives
+    each split's offset (lines before it in the file)."""
     splits = staged.groupBy("uri", "block").agg(F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("uri").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select("uri", "block", "first_rid",
-                           F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    return splits.select("uri", "block", "first_rid", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+
+
+def number_lines(staged: DataFrame, landing_root: str, max_splits: int | None = None,
+                 splits: DataFrame | None = None) -> DataFrame:
+    """Line numbers from staged ``(uri, block, rid, line)`` rows, joined
+    with the split table (computed here unless given). The split table is
+    broadcast when ``max_splits`` (an upper bound on its rows) allows,
+    else its rows are counted first."""
+    if splits is None:
+        splits = split_offsets(staged)
     if max_splits is not None and max_splits <= BROADCAST_MAX_ROWS:
         numbered = staged.join(F.broadcast(splits), ["uri", "block"])
     else:
