@@ -31,3 +31,20 @@ def test_staged_scan_reads_only_needed_columns(spark, workdir):
     lines = read_lines(spark, f"{workdir}/l", f"{workdir}/l/t/*.csv")
     plan = lines.select("file_path", "line_no")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<uri:string,block:bigint,rid:bigint>" in plan
+
+
+def test_profile_and_pivot_stay_hash_based(spark, workdir):
+    from loadgate.sources.delimited import parser
+    from loadgate.sources.excel import sheet_table
+    write_file(f"{workdir}/l/t/T_1.csv", ["A|B", "1|2024-01-01"])
+    contract = load_contracts(spark.createDataFrame(
+        [("T", 0, "A", "Int"), ("T", 1, "B", "Date")],
+        "contract_name string, position int, column_name string, data_type string"))["T"]
+    lines = read_lines(spark, f"{workdir}/l", f"{workdir}/l/t/*.csv", parser(contract, "|"))
+    assert "SortAggregate" not in plan_text(file_profile(lines, contract, "|"))
+    typed_plan = plan_text(typed_feed(lines, contract, "|"))
+    assert "line:string" not in typed_plan and "regexp_extract_all" not in typed_plan
+    cells = spark.createDataFrame(
+        [("w", "S", 0, "A1", "s", "AMT"), ("w", "S", 0, "A2", "n", "1.5")],
+        "workbook_path string, sheet_name string, sheet_index int, cell_ref string, cell_type string, value string")
+    assert "SortAggregate" not in plan_text(sheet_table(cells))
