@@ -26,10 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from loadgate.session import BROADCAST_MAX_ROWS, join_small, scratch_path
+from loadgate.session import join_small, scratch_path
 
 FILES_SCHEMA = T.StructType([T.StructField("file_path", T.StringType(), False)])
 
+# Largest split table broadcast without counting it first. Its rows carry
+# the file URI (about 150 bytes each), so a million splits is ~150 MB; at
+# 128 MB per split that covers 128 TB of text in one read.
+SPLIT_BROADCAST_MAX_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class FeedSpec:
@@ -169,10 +174,10 @@ def number_lines(staged: DataFrame, landing_root: str, max_splits: int | None =
     else its rows are counted first."""
     if splits is None:
         splits = split_offsets(staged)
-    if max_splits is not None and max_splits <= BROADCAST_MAX_ROWS:
+    if max_splits is not None and max_splits <= SPLIT_BROADCAST_MAX_ROWS:
         numbered = staged.join(F.broadcast(splits), ["uri", "block"])
     else:
-        numbered = join_small(staged, splits, ["uri", "block"])
+        numbered = join_small(staged, splits, ["uri", "block"], max_rows=SPLIT_BROADCAST_MAX_ROWS)
     extra = [c for c in staged.columns if c not in ("uri", "block", "rid", "line")]
     return numbered.select(
         logical_path(F.col("uri"), landing_root).alias("file_path"),
