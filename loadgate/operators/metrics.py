@@ -31,9 +31,9 @@ def first_value_text(df: DataFrame) -> str | None:
 def run_metric_set(spark: SparkSession, metrics: DataFrame, set_name: str, target: str) -> DataFrame:
     """Run every metric of one set against ``target``: a Parquet path or a
     ``global_temp.<view>``."""
-    rows = (metrics.filter(F.col("set_name") == set_name)
-            .select("set_name", "check_no", "check_name", "sql_template").distinct()
-            .orderBy("check_no").collect())
+    rows = sorted(set(metrics.filter(F.col("set_name") == set_name)
+                      .select("set_name", "check_no", "check_name", "sql_template").collect()),
+                  key=lambda r: (r.check_no, r.check_name))
     session = spark.newSession()
     view = f"metric_target_{uuid.uuid4().hex}"
     table_source(session, target).createOrReplaceTempView(view)

@@ -109,13 +109,13 @@ class Outcome:
 
 def collect_rules(rules: DataFrame, batch_names: list[str] | None = None, sp: int | None = None) -> list[Rule]:
     """Enabled rules on the driver (the rule table is a control table)."""
-    enabled = rules.filter(F.col("run") == 1).select("batch_name", "dqc_id", "scripts", "run", "sp").distinct()
+    enabled = rules.filter(F.col("run") == 1).select("batch_name", "dqc_id", "scripts", "run", "sp")
     if batch_names is not None:
         enabled = enabled.filter(F.col("batch_name").isin(list(batch_names)))
     if sp is not None:
         enabled = enabled.filter(F.col("sp") == sp)
-    return [Rule(r.batch_name, r.dqc_id, r.scripts, int(r.run), int(r.sp))
-            for r in enabled.orderBy("batch_name", "dqc_id").collect()]
+    found = {Rule(r.batch_name, r.dqc_id, r.scripts, int(r.run), int(r.sp)) for r in enabled.collect()}
+    return sorted(found, key=lambda r: (r.batch_name, r.dqc_id, r.scripts))
 
 
 def scripts_by_path(scripts: DataFrame) -> dict[str, str]:

@@ -85,7 +85,7 @@ def load_then_check(spark: SparkSession, manifest: DataFrame, contracts: DataFra
     Parquet (``load_report`` and ``rule_report``).
     """
     chosen = parse_batch_names(batches)
-    known = [r.batch_name for r in manifest.select("batch_name").distinct().orderBy("batch_name").collect()]
+    known = sorted({r.batch_name for r in manifest.select("batch_name").collect()})
     if chosen is None:
         chosen = known
     load_report = batch_load(spark, manifest, contracts, landing_root, output_root, reject_root,
