@@ -25,6 +25,8 @@ CSV_OPTIONS = {
 }
 
 REJECT_SAMPLE_SIZE = 100
+# Read-side stand-in for a quoted empty field (see ``read_csv``).
+EMPTY_MARK = "\u0000"
 
 
 def csv_options(**overrides) -> dict[str, str]:
@@ -50,8 +52,32 @@ def write_csv_gzip(df: DataFrame, path: str, **options) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, **options) -> DataFrame:
-    """Read delimited text written by ``write_csv`` with the same options."""
-    return spark.read.options(**csv_options(**options)).schema(schema).csv(path)
+    """Read delimited text written by ``write_csv`` with the same options.
+
+    An unquoted empty field reads as null and a quoted ``""`` as the empty
+    string. The reader would map both to null, so quoted empties are read
+    as a NUL marker and turned back into ``""`` in one projection."""
+    opts = csv_options(**options)
+    if "emptyValue" in options:
+        return spark.read.options(**opts).schema(schema).csv(path)
+    opts["emptyValue"] = EMPTY_MARK
+    return restore_empty_strings(spark.read.options(**opts).schema(schema).csv(path))
+
+
+def read_csv_strings(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Read delimited text with a header as all-string columns, nulls and
+    empty strings as ``write_csv`` wrote them."""
+    opts = csv_options(**options)
+    opts["emptyValue"] = EMPTY_MARK
+    return restore_empty_strings(spark.read.options(**opts).csv(path))
+
+
+def restore_empty_strings(df: DataFrame) -> DataFrame:
+    """Turn the read-side marker of quoted empty fields back into ``""``."""
+    return df.select(*[
+        F.when(F.col(f"`{f.name}`") == EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+        for f in df.schema.fields])
 
 
 def write_with_file_cap(df: DataFrame, path: str, max_files: int) -> None:
