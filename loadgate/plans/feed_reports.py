@@ -28,7 +28,8 @@ from loadgate.operators.validate import (
     value_check_rows,
 )
 from loadgate.sources.delimited import over_length_counts, parser, typed_feed, with_fields
-from loadgate.sources.landing import FeedSpec, collect_feeds, files_frame, list_file_paths, read_lines
+from loadgate.session import remove_scratch
+from loadgate.sources.landing import FeedSpec, collect_feeds, files_frame, list_file_paths, stage_lines
 
 
 @dataclass
@@ -37,6 +38,7 @@ class OpenFeed:
     contract: Contract | None
     lines: DataFrame | None
     files: DataFrame
+    staged: str | None = None
 
     @property
     def usable(self) -> bool:
@@ -60,13 +62,22 @@ def open_feeds(spark: SparkSession, manifest: DataFrame, contracts: DataFrame, l
         paths = list_file_paths(spark, landing_root, feed)
         contract = contract_map.get(feed.file_name)
         parse = parser(contract, feed.delimiter) if contract is not None and contract.is_valid else None
-        lines = read_lines(spark, landing_root, feed.glob(landing_root), parse) if paths else None
-        return OpenFeed(feed, contract, lines, files_frame(spark, paths))
+        staged, lines = stage_lines(spark, landing_root, feed.glob(landing_root), parse) if paths else (None, None)
+        return OpenFeed(feed, contract, lines, files_frame(spark, paths), staged)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(open_one, chosen))
 
 
+def close_feeds(spark: SparkSession, feeds: list[OpenFeed]) -> None:
+    """Remove the staged lines of opened feeds. Call it once every
+    DataFrame computed from them has been consumed or written."""
+    for f in feeds:
+        if f.staged is not None:
+            remove_scratch(spark, f.staged)
+            f.staged, f.lines = None, None
+
+
 def union_all(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], schema)

@@ -108,3 +108,15 @@ def test_landing_calendar(spark, workdir):
     feeds = FR.open_feeds(spark, m, contracts(spark), land)
     got = {r.business_date: (r.files, r.resent_files, r.data_lines) for r in FR.landing_calendar(spark, feeds).collect()}
     assert got == {dt.date(2024, 1, 5): (2, 1, 2), dt.date(2024, 1, 7): (1, 0, 0), None: (1, 0, 2)}
+
+
+def test_close_feeds_removes_staging(spark, workdir):
+    import os
+    land = f"{workdir}/land"
+    write_file(f"{land}/t/T_1.csv", [HEADER, "1|1|a|2024-01-01"])
+    feeds = FR.open_feeds(spark, manifest(spark, [("B", "TJOB", "/t", "T", "csv", 1, "|")]), contracts(spark), land)
+    report = FR.reconciliation(spark, feeds).collect()
+    staged = feeds[0].staged.replace("file:", "")
+    assert report and os.path.isdir(staged)
+    FR.close_feeds(spark, feeds)
+    assert not os.path.exists(staged) and feeds[0].lines is None
