@@ -48,3 +48,27 @@ def test_profile_and_pivot_stay_hash_based(spark, workdir):
         [("w", "S", 0, "A1", "s", "AMT"), ("w", "S", 0, "A2", "n", "1.5")],
         "workbook_path string, sheet_name string, sheet_index int, cell_ref string, cell_type string, value string")
     assert "SortAggregate" not in plan_text(sheet_table(cells))
+
+
+def _load_jobs(spark, workdir, n_cols, tag):
+    from loadgate.plans.load import validated_load
+    from loadgate.sources.landing import FeedSpec
+    names = [f"C{i}" for i in range(n_cols)]
+    rows = [("W", i, n, "Int" if i % 2 else "Date") for i, n in enumerate(names)]
+    contracts = spark.createDataFrame(rows, "contract_name string, position int, column_name string, data_type string")
+    values = ["2024-01-01" if i % 2 == 0 else "7" for i in range(n_cols)]
+    write_file(f"{workdir}/{tag}/w/W_1.csv", ["|".join(names)] + ["|".join(values)] * 20)
+    sc = spark.sparkContext
+    sc.setJobGroup(tag, "validated load")
+    try:
+        row = validated_load(spark, FeedSpec("B", "J", "/w", "W", "csv", "|"), contracts, f"{workdir}/{tag}",
+                             f"{workdir}/{tag}-out", f"{workdir}/{tag}-rej").first()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert row.Status == "Successful"
+    return len(sc.statusTracker().getJobIdsForGroup(tag))
+
+
+def test_load_job_count_does_not_grow_with_columns(spark, workdir):
+    narrow, wide = _load_jobs(spark, workdir, 3, "narrow"), _load_jobs(spark, workdir, 30, "wide")
+    assert narrow > 0 and narrow == wide
