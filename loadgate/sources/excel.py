@@ -33,6 +33,8 @@ CELL_SCHEMA = ("workbook_path string, sheet_name string, sheet_index int, cell_r
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
+# Workbooks handed to the Python worker per Arrow batch.
+WORKBOOKS_PER_BATCH = 8
 # Excel's day zero for serial dates (the 1900 system, as stored by writers).
 SERIAL_DAY_ZERO = "1899-12-30"
 
@@ -98,7 +100,12 @@ def read_workbook_cells(spark: SparkSession, paths: str | list[str], landing_roo
     cells are staged as Parquet in the shared scratch folder, so the
     workbooks are unzipped once however many passes follow.
     """
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    # Each input row carries a whole workbook, so Arrow batches hold a few
+    # workbooks rather than the default ten thousand rows; a child session
+    # keeps the caller's settings untouched.
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(WORKBOOKS_PER_BATCH))
+    files = reader.read.format("binaryFile").load(paths).select("path", "content")
     if landing_root is not None:
         files = files.select(logical_path(F.col("path"), landing_root).alias("path"), "content")
     staged = scratch_path(spark, "cells")
