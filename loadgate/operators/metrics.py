@@ -11,6 +11,7 @@ text (integers as digits, decimals with their scale, dates as
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,21 +29,26 @@ def first_value_text(df: DataFrame) -> str | None:
     return None if row is None else row.v
 
 
-def run_metric_set(spark: SparkSession, metrics: DataFrame, set_name: str, target: str) -> DataFrame:
+def run_metric_set(spark: SparkSession, metrics: DataFrame, set_name: str, target: str,
+                   parallelism: int = 4) -> DataFrame:
     """Run every metric of one set against ``target``: a Parquet path or a
-    ``global_temp.<view>``."""
+    ``global_temp.<view>``. Metrics run concurrently on a bounded pool of
+    driver threads; one metric's error does not stop the others."""
     rows = sorted(set(metrics.filter(F.col("set_name") == set_name)
                       .select("set_name", "check_no", "check_name", "sql_template").collect()),
                   key=lambda r: (r.check_no, r.check_name))
     session = spark.newSession()
     view = f"metric_target_{uuid.uuid4().hex}"
     table_source(session, target).createOrReplaceTempView(view)
-    out = []
-    for r in rows:
+
+    def one(r) -> tuple:
         try:
             value = first_value_text(session.sql(r.sql_template.replace(PLACEHOLDER, f"`{view}`")))
-            out.append((r.set_name, int(r.check_no), r.check_name, value, False))
+            return (r.set_name, int(r.check_no), r.check_name, value, False)
         except Exception as exc:  # a metric's error is its result
             text = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            out.append((r.set_name, int(r.check_no), r.check_name, text.replace(view, PLACEHOLDER), True))
+            return (r.set_name, int(r.check_no), r.check_name, text.replace(view, PLACEHOLDER), True)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        out = list(pool.map(one, rows))
     return spark.createDataFrame(out, METRIC_SCHEMA)

@@ -67,3 +67,28 @@ def test_dependencies_and_gate(spark):
     assert missing == {("B", "b")}
     items = [(r.dqc_id, r.item_no, r.item) for r in R.ref_items(rules).orderBy("dqc_id", "item_no").collect()]
     assert items == [("r1", 1, "A"), ("r1", 2, "b"), ("r2", 1, "a"), ("r3", 1, "Z"), ("r4", 1, "A")]
+
+
+def test_metric_set_formats_and_errors(spark, workdir):
+    import datetime as dt
+    from decimal import Decimal
+
+    from loadgate.operators.metrics import run_metric_set
+    path = f"{workdir}/m"
+    write_parquet(spark.createDataFrame(
+        [(1, Decimal("1.50"), dt.date(2024, 1, 2)), (2, Decimal("2.25"), None)],
+        "id int, amt decimal(18,2), d date"), path)
+    metrics = spark.createDataFrame([
+        ("S", 1, "rows", "SELECT COUNT(1) FROM __TABLE__"),
+        ("S", 2, "sum", "SELECT SUM(amt) FROM __TABLE__"),
+        ("S", 3, "latest", "SELECT MAX(d) FROM __TABLE__"),
+        ("S", 4, "none", "SELECT MAX(d) FROM __TABLE__ WHERE id > 9"),
+        ("S", 5, "broken", "SELECT SUM(nope) FROM __TABLE__"),
+        ("T", 1, "other set", "SELECT 1"),
+    ], "set_name string, check_no int, check_name string, sql_template string")
+    got = {r.check_no: (r.result, r.is_error) for r in run_metric_set(spark, metrics, "S", path).collect()}
+    assert got[1] == ("2", False) and got[2] == ("3.75", False) and got[3] == ("2024-01-02", False)
+    assert got[4] == (None, False)
+    assert got[5][1] is True
+    assert "metric_target" not in got[5][0]
+    assert set(got) == {1, 2, 3, 4, 5}
