@@ -30,7 +30,7 @@ def first_value_text(df: DataFrame) -> str | None:
 
 
 def run_metric_set(spark: SparkSession, metrics: DataFrame, set_name: str, target: str,
-                   parallelism: int = 4) -> DataFrame:
+                   parallelism: int = 8) -> DataFrame:
     """Run every metric of one set against ``target``: a Parquet path or a
     ``global_temp.<view>``. Metrics run concurrently on a bounded pool of
     driver threads; one metric's error does not stop the others."""

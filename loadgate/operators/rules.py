@@ -191,7 +191,7 @@ def run_rule(spark: SparkSession, rule: Rule, tables: dict[str, str], scripts: d
 
 
 def run_rules(spark: SparkSession, rules: list[Rule], tables: dict[str, str], scripts: dict[str, str],
-              parallelism: int = 4) -> list[tuple[Rule, Outcome]]:
+              parallelism: int = 8) -> list[tuple[Rule, Outcome]]:
     """Run rules on a bounded pool of driver threads, in rule order."""
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         outcomes = list(pool.map(lambda r: run_rule(spark, r, tables, scripts), rules))

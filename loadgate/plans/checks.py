@@ -38,7 +38,7 @@ def drop_views(spark: SparkSession, tables: dict[str, str]) -> None:
 
 
 def rule_suite(spark: SparkSession, rules: DataFrame, scripts: DataFrame, tables: dict[str, str],
-               batch_names: list[str] | None = None, parallelism: int = 4) -> DataFrame:
+               batch_names: list[str] | None = None, parallelism: int = 8) -> DataFrame:
     """Run every enabled rule (of the chosen batches) into one timed report."""
     ran = R.run_rules(spark, R.collect_rules(rules, batch_names), tables, R.scripts_by_path(scripts), parallelism)
     return R.suite_report(spark, ran)

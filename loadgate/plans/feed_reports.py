@@ -46,7 +46,7 @@ class OpenFeed:
 
 
 def open_feeds(spark: SparkSession, manifest: DataFrame, contracts: DataFrame, landing_root: str,
-               jobs: list[str] | None = None, parallelism: int = 4) -> list[OpenFeed]:
+               jobs: list[str] | None = None, parallelism: int = 8) -> list[OpenFeed]:
     """The distinct enabled feeds (first manifest row per job name), each
     with its contract, file list and staged lines (None without files).
     Feeds are listed and staged concurrently on a bounded thread pool."""
