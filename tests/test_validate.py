@@ -120,3 +120,14 @@ def test_close_feeds_removes_staging(spark, workdir):
     assert report and os.path.isdir(staged)
     FR.close_feeds(spark, feeds)
     assert not os.path.exists(staged) and feeds[0].lines is None
+
+
+def test_report_messages_with_empty_lists(spark):
+    report = spark.createDataFrame(
+        [("B", "J1", "/p", "DQ000001", -1, 0, ["a", "b"], "Failed"),
+         ("B", "J2", "/p", "DQ000001", -1, 0, [], "Failed"),
+         ("B", "J3", "/p", "DQ000001", -1, 0, None, "Failed")],
+        "BatchName string, JobName string, Path string, dqID string, CountRecords bigint, RowsRead bigint, "
+        "Message array<string>, Status string")
+    got = sorted((r.JobName, r.msg_no, r.Message) for r in load_report_messages(report).collect())
+    assert got == [("J1", 1, "a"), ("J1", 2, "b"), ("J2", None, None), ("J3", None, None)]
