@@ -90,12 +90,13 @@ def file_reasons(contract: Contract, delimiter: str):
 
 def start_landing_stream(spark: SparkSession, feed: FeedSpec, contract: Contract, landing_root: str,
                          out_root: str, checkpoint: str, max_files_per_trigger: int = 1,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, interval: str = "30 seconds") -> StreamingQuery:
     """Start the stream over ``feed``'s files under ``landing_root``.
 
     With ``available_now`` the query processes every file present and
-    stops; otherwise it keeps watching. ``checkpoint`` holds the stream's
-    progress and must be in shared storage.
+    stops; otherwise it keeps watching, starting a micro-batch every
+    ``interval``. ``checkpoint`` holds the stream's progress and must be in
+    shared storage.
     """
     if not contract.is_valid:
         raise ValueError(f"contract {contract.name} has unknown types")
@@ -109,7 +110,7 @@ def start_landing_stream(spark: SparkSession, feed: FeedSpec, contract: Contract
               .foreachBatch(_process_batch(spark, contract, feed, landing_root, out_root,
                                            scratch_path(spark, "stream-lines")))
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
