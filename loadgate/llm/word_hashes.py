@@ -30,17 +30,22 @@ def hash_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(_memory().values([words]).__getitem__, words), dtype=np.uint64, count=len(words))
 
 
+@lru_cache(maxsize=32)
+def _powers(n: int) -> np.ndarray:
+    """The first ``n`` powers of the base and of its inverse."""
+    powers = np.full((2, n), [[_BASE], [_INVERSE]], dtype=np.uint64)
+    powers[:, 0] = 1
+    return np.cumprod(powers, axis=1, out=powers)
+
+
 class RunHashes:
     """Hashes of any runs within a sequence of word hashes, which don't
     depend on where a run lies. They are polynomials modulo 2**64."""
 
     def __init__(self, words: np.ndarray):
-        n = len(words) + 1
-        self.powers, self.inverses = np.full((2, n + 1), [[_BASE], [_INVERSE]], dtype=np.uint64)
-        for row in (self.powers, self.inverses):
-            row[0] = 1
-            np.cumprod(row, out=row)
-        self.sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(words * self.powers[: n - 1])])
+        self.powers, self.inverses = _powers(1 << (len(words) + 1).bit_length())
+        self.sums = np.zeros(len(words) + 1, dtype=np.uint64)
+        np.cumsum(words * self.powers[: len(words)], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash of the words from each start to each end (exclusive)."""
