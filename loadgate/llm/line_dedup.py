@@ -150,7 +150,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
     compared = stored("compared-lines", documents.where("text is not null").select(F.col("doc_id").cast("long"), "text").dropDuplicates(["doc_id"]).join(wanted, "doc_id")
                       .mapInArrow(fetch, "line long, place struct<doc_id:long,line_no:int>, words array<long>"))
-    variants = _variants(compared)
+    variants = stored("line-variants", _variants(compared))
     known = F.struct("place", "line")
     earliest = variants.groupBy("key").agg(
         *[F.min(F.when(F.col("kind") == kind, known)).alias(f"of_{kind}") for kind in (_ITSELF, _SHORTER, _REPLACED)],

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from functools import lru_cache
-from hashlib import blake2b
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 from loadgate.llm.text_chunks import ChunkCache
 
@@ -22,7 +22,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _memory() -> ChunkCache:
-    return ChunkCache(lambda words: [int.from_bytes(blake2b(word, digest_size=8).digest(), "little") for word in words])
+    return ChunkCache(lambda words: map(xxh3_64_intdigest, words))
 
 
 def hash_words(words: list[bytes]) -> np.ndarray:
