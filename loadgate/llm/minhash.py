@@ -3,8 +3,8 @@
 Each permutation of the shingles gives two values of a signature, the
 smallest and the largest, which halves the hashing for a given length.
 Documents that agree in a band of values are compared on their full sets:
-first with one or two documents per band bucket, which joins groups of
-copies quickly; then, where a bucket still holds several groups, each
+first with one document per band bucket, which joins groups of copies
+quickly; then, where a bucket still holds several groups, each
 document outside the largest one with all others there.
 """
 
@@ -107,7 +107,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, mi
     banded = signed.select("doc_id", "bands").join(classes.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
     order = F.struct(F.xxhash64("doc_id").alias("order"), "doc_id")
     buckets = (banded.groupBy("band").agg(F.min(order).alias("first"), F.max(order).alias("last"))
-               .where("first.doc_id != last.doc_id").select("band", F.col("first.doc_id").alias("first"), F.col("last.doc_id").alias("last")))
+               .where("first.doc_id != last.doc_id").select("band", F.col("first.doc_id").alias("first")))
     members = stored("buckets", banded.join(buckets, "band"))
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,18 +119,21 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, mi
     sets = stored("sets", documents.select(F.col("doc_id").cast("long"), "text").join(compared, "doc_id", "left_semi")
                   .mapInArrow(shingled, "doc_id long, shingles array<long>")).dropDuplicates(["doc_id"])
 
-    def pairs(a: str, b: str, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-
-    links = stored("links", _confirmed(pairs("doc_id", "first", members).union(pairs("doc_id", "last", members)).distinct(), sets, min_percent))
-    grouped = stored("grouped", members.select("band", "doc_id").join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    stars = members.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
+    # A document has at most one centre per band. All of its centres are joined
+    # through the smallest, so what is left to connect is little more than a tree.
+    centres = stored("centres", _confirmed(stars, sets, min_percent).groupBy("a").agg(F.min("b").alias("b"), F.collect_set("b").alias("all")))
+    links = centres.select("a", "b").union(centres.select(F.explode("all"), "b")).distinct()
+    joined = connected_components(links)
+    grouped = stored("grouped", members.select("band", "doc_id").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                      .withColumn("component", F.coalesce("component", "doc_id")))
     largest = (grouped.groupBy("band", "component").agg(F.count("*").alias("n"))
                .groupBy("band").agg(F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
                .where("groups > 1").select("band", F.col("largest.component").alias("largest")))
     outside = grouped.join(largest, "band").where("component != largest").select("band", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
-    rest = pairs("doc_id", "other", outside.join(grouped, "band").where("component != other_component")).distinct()
-    components = connected_components(links.union(_confirmed(rest, sets, min_percent)))
+    rest = (outside.join(grouped, "band").where("component != other_component")
+            .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
+    components = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_confirmed(rest, sets, min_percent)))
     represented = classes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"))
     return (signed.select("doc_id", "n_shingles", "set_key").join(represented, "set_key", "left")
