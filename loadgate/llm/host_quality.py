@@ -21,6 +21,8 @@ WORDS = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 #: Shrunk share of failing documents from which a host fails a rule.
 HOST_FAILURE_RATE = 0.5
+#: The prior weighs at least as much as so many documents.
+MIN_PRIOR_DOCUMENTS = 2.0
 
 #: Rules by name, over the measures of a document.
 RULES = {
@@ -73,8 +75,8 @@ def host_verdicts(measured: DataFrame, host: str = "source") -> DataFrame:
     rule, and ``host_failed``, true if one reaches ``HOST_FAILURE_RATE``.
 
     The prior of a rule is the beta distribution with the mean and variance
-    of the hosts' rates. With a single host, or equal rates everywhere,
-    rates are left as they are. Documents without a host form none.
+    of the hosts' rates, or a stronger one with that mean if it would weigh
+    less than ``MIN_PRIOR_DOCUMENTS``. Documents without a host form none.
     """
     rates = measured.where(F.col(host).isNotNull()).groupBy(host).agg(
         F.count("*").alias("n_documents"), *[F.avg(F.expr(rule).cast("double")).alias(name) for name, rule in RULES.items()])
@@ -82,7 +84,7 @@ def host_verdicts(measured: DataFrame, host: str = "source") -> DataFrame:
     shrunk = {}
     for name in RULES:
         mean, var = moments[f"{name}_mean"], moments[f"{name}_var"]
-        strength = max(0.0, mean * (1 - mean) / var - 1) if var else 0.0
+        strength = max(MIN_PRIOR_DOCUMENTS, mean * (1 - mean) / var - 1) if var else MIN_PRIOR_DOCUMENTS
         shrunk[name] = (F.col(name) * F.col("n_documents") + (mean or 0.0) * strength) / (F.col("n_documents") + strength)
     return rates.withColumns(shrunk).withColumn("host_failed", F.greatest(*RULES, F.lit(0.0)) >= HOST_FAILURE_RATE)
 
