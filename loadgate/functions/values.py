@@ -21,11 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}))?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}))?\z"
 
 
 def is_numeric_type(spark_type: str) -> bool:
@@ -49,8 +49,11 @@ def is_blank(raw: Column) -> Column:
 
 
 def parse_date_text(text: Column, pattern: str = "yyyy-M-d") -> Column:
-    """Date from text in ``yyyy-M-d``; null for anything else, no trimming."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, pattern))
+    """Date from text in ``pattern``; null for anything else, no trimming.
+
+    By default months and days may have one digit, years have four."""
+    parsed = F.try_to_date(text, pattern)
+    return F.when(text.rlike(DATE_PATTERN), parsed) if pattern == "yyyy-M-d" else parsed
 
 
 def parse_value(raw: Column, spark_type: str) -> Column:

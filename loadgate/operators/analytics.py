@@ -46,8 +46,8 @@ def suspense_daily_balance(ledger: DataFrame, account: str = SUSPENSE_ACCOUNT) -
 
 
 def business_date_from_path(path: Column, prefix: str) -> Column:
-    """The ``yyyymmdd`` date after ``<prefix>_`` in a file name."""
-    return F.to_date(F.regexp_extract(path, rf"{prefix}_([0-9]{{8}})", 1), "yyyyMMdd")
+    """The ``yyyymmdd`` date after ``<prefix>_`` in a file name; null without one."""
+    return F.try_to_date(F.regexp_extract(path, rf"{prefix}_([0-9]{{8}})", 1), "yyyyMMdd")
 
 
 def late_postings(ledger_with_path: DataFrame, prefix: str = "GLJRNL", max_days: int = 30) -> DataFrame:

@@ -24,8 +24,8 @@ METRIC_SCHEMA = "set_name string, check_no int, check_name string, result string
 
 def first_value_text(df: DataFrame) -> str | None:
     """The first column of the first row as text; None when null or empty."""
-    first = df.columns[0]
-    row = df.select(F.col(f"`{first}`").cast("string").alias("v")).limit(1).first()
+    named = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    row = named.select(F.col("c0").cast("string").alias("v")).limit(1).first()
     return None if row is None else row.v
 
 
@@ -46,7 +46,7 @@ def run_metric_set(spark: SparkSession, metrics: DataFrame, set_name: str, targe
             value = first_value_text(session.sql(r.sql_template.replace(PLACEHOLDER, f"`{view}`")))
             return (r.set_name, int(r.check_no), r.check_name, value, False)
         except Exception as exc:  # a metric's error is its result
-            text = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
+            text = str(exc).strip() or type(exc).__name__
             return (r.set_name, int(r.check_no), r.check_name, text.replace(view, PLACEHOLDER), True)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

@@ -11,8 +11,7 @@ Each rule runs in its own ``SparkSession.newSession()``: tables are
 registered there by name, from Parquet paths or from global views shared
 by all sessions, so views a script creates are seen by that script only. Judging a result is one aggregation on the
 cluster; only a one-row summary reaches the driver. Spark parses every
-query and script itself (a script runs as a ``BEGIN ... END`` compound
-statement).
+query and script itself.
 """
 
 from __future__ import annotations
@@ -143,17 +142,29 @@ def rule_session(spark: SparkSession, tables: dict[str, str]) -> SparkSession:
     return session
 
 
-def run_script(session: SparkSession, text: str) -> DataFrame:
-    """Run a script's statements in order and return the last result.
-
-    Spark parses the script as a compound statement; a script whose last
-    statement lacks its ``;`` is retried with one added on a new line (so
-    a trailing comment stays a comment).
-    """
+def script_statements(session: SparkSession, text: str) -> list[str]:
+    """The statements of a script, as Spark's own parser divides it. A
+    script whose last statement lacks its ``;`` gets one on a new line (so a
+    trailing comment stays a comment)."""
+    parser = session._jsparkSession.sessionState().sqlParser()
     try:
-        return session.sql(f"BEGIN\n{text}\nEND")
+        body = parser.parsePlan(f"BEGIN\n{text}\nEND")
     except ParseException:
-        return session.sql(f"BEGIN\n{text}\n;\nEND")
+        body = parser.parsePlan(f"BEGIN\n{text}\n;\nEND")
+    parts = body.collection()
+    return [parts.apply(i).getText() for i in range(parts.size())]
+
+
+def run_script(session: SparkSession, text: str) -> DataFrame:
+    """Run a script's statements in order and return the last one's result,
+    which stays on the cluster. Earlier queries run to their end, so their
+    errors count."""
+    *earlier, last = script_statements(session, text)
+    for statement in earlier:
+        result = session.sql(statement)
+        if result.columns:
+            result.write.format("noop").mode("overwrite").save()
+    return session.sql(last)
 
 
 def judge(result: DataFrame) -> tuple[str | None, str]:
@@ -186,7 +197,7 @@ def run_rule(spark: SparkSession, rule: Rule, tables: dict[str, str], scripts: d
         value, status = judge(result)
         return Outcome(value, status, None, start, dt.datetime.now())
     except Exception as exc:  # a rule's error is its report
-        message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
+        message = str(exc).strip() or type(exc).__name__
         return Outcome(None, FAILED, message, start, dt.datetime.now())
 
 

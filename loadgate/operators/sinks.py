@@ -18,6 +18,7 @@ CSV_OPTIONS = {
     "sep": "|",
     "quote": '"',
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,15 +47,16 @@ class OpenFeed:
 
 def open_feeds(spark: SparkSession, manifest: DataFrame, contracts: DataFrame, landing_root: str,
                jobs: list[str] | None = None, parallelism: int = 4) -> list[OpenFeed]:
-    """The distinct enabled feeds (first manifest row per job name), each
+    """The distinct enabled feeds (each file pattern of a job once), each
     with its contract, file list and staged lines (None without files).
     Feeds are listed and staged concurrently on a bounded thread pool."""
     contract_map = load_contracts(contracts)
     seen, chosen = set(), []
     for feed in collect_feeds(manifest):
-        if feed.job_name in seen or (jobs is not None and feed.job_name not in jobs):
+        pattern = replace(feed, batch_name="")
+        if pattern in seen or (jobs is not None and feed.job_name not in jobs):
             continue
-        seen.add(feed.job_name)
+        seen.add(pattern)
         chosen.append(feed)
 
     def open_one(feed: FeedSpec) -> OpenFeed:

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,13 +83,14 @@ def logical_path(uri: Column, landing_root: str) -> Column:
     """The path of a file URI relative to ``landing_root``, with a leading ``/``."""
     root_path = urlparse(landing_root).path.rstrip("/")
     path = F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     return F.when(path.startswith(root_path + "/"), F.substring(path, len(root_path) + 1, 1 << 30)).otherwise(path)
 
 
 def logical_path_text(uri: str, landing_root: str) -> str:
     """``logical_path`` for one URI on the driver."""
     root_path = urlparse(landing_root).path.rstrip("/")
-    path = re.sub(r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "", uri)
+    path = re.sub(r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "", unquote(uri))
     return path[len(root_path):] if path.startswith(root_path + "/") else path
 
 
