@@ -197,7 +197,9 @@ def personal_spans(text: Column, weights: dict[str, list[float]]) -> tuple[Colum
             score = F.lit(weights[kind.name][0])
             for i, weight in enumerate(weights[kind.name][1:]):
                 score += F.lit(weight) * F.get(span["votes"], F.lit(i))
-            return (score >= least) & ~F.exists(own, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
+            # Whatever the other labelers say, a number that fails its check is none.
+            checked = F.get(span["votes"], F.lit(LABELERS.index("check"))) > 0
+            return checked & (score >= least) & ~F.exists(own, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
 
         own = _plain(text, kind)
         plain = F.transform(own, tagged)
