@@ -14,6 +14,9 @@ from loadgate.sources.delimited import typed_feed
 
 CHECK_SCHEMA = ("BatchName string, FeedsLoaded bigint, FeedsFailed bigint, RulesRun bigint, "
                 "RulesFailed bigint, Checked boolean")
+PUBLISHED_CHECK_SCHEMA = ("BatchName string, DqcId string, MissingTables array<string>, Result string, "
+                          "Status string, is_error boolean")
+NOT_RUN = "Not run"
 
 
 def typed_feed_views(spark: SparkSession, feeds: list[OpenFeed]) -> dict[str, str]:
@@ -56,13 +59,6 @@ def script_rules(spark: SparkSession, rules: DataFrame, scripts: DataFrame, tabl
     return R.rule_results(spark, ran)
 
 
-def registered_names(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
-    """Names visible to rules: the tables of a rule session, as SHOW TABLES lists them."""
-    session = R.rule_session(spark, tables)
-    listed = [r.tableName for r in session.sql("SHOW TABLES").collect()]
-    return spark.createDataFrame([(n,) for n in listed], "table_name string")
-
-
 def parse_batch_names(batches) -> list[str] | None:
     """A list, or a comma-separated string, of batch names, trimmed."""
     if batches is None:
@@ -72,12 +68,49 @@ def parse_batch_names(batches) -> list[str] | None:
     return [b.strip() for b in batches if b.strip()]
 
 
+def published_tables(spark: SparkSession, output_root: str) -> dict[str, str]:
+    """Path by name of every table published under ``output_root``, by
+    whichever load. Names starting with ``_`` or ``.`` aren't tables."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(output_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()] if fs.exists(root) else []
+    return {name: output_path(output_root, name) for name in names if name[0] not in "_."}
+
+
+def missing_by_batch(spark: SparkSession, rules: DataFrame, manifest: DataFrame, tables: dict[str, str]) -> dict[str, list[str]]:
+    """The needed tables that each batch lacks, in binary string order;
+    batches that lack none are absent."""
+    names = spark.createDataFrame([(name,) for name in tables], "table_name string")
+    missing: dict[str, list[str]] = {}
+    for r in R.missing_tables(R.rule_dependencies(rules, manifest), names).collect():
+        missing.setdefault(r.batch_name, []).append(r.missing_table)
+    return {batch: sorted(lacking, key=str.encode) for batch, lacking in missing.items()}
+
+
+def check_published(spark: SparkSession, manifest: DataFrame, rules: DataFrame, scripts: DataFrame,
+                    output_root: str, batches=None) -> DataFrame:
+    """Run the enabled rules of the chosen batches (all by default) on tables
+    published earlier, without loading any feed.
+
+    A batch that lacks a needed table runs none of its rules. One row per
+    rule: ``BatchName, DqcId, MissingTables, Result, Status, is_error``; a
+    rule that didn't run has the status ``Not run``.
+    """
+    tables = published_tables(spark, output_root)
+    missing = missing_by_batch(spark, rules, manifest, tables)
+    enabled = R.collect_rules(rules, parse_batch_names(batches))
+    ran = R.run_rules(spark, [r for r in enabled if r.batch_name not in missing], tables, R.scripts_by_path(scripts))
+    rows = [(r.batch_name, r.dqc_id, [], o.result, o.status, o.error is not None) for r, o in ran]
+    rows += [(r.batch_name, r.dqc_id, missing[r.batch_name], None, NOT_RUN, False) for r in enabled if r.batch_name in missing]
+    return spark.createDataFrame(rows, PUBLISHED_CHECK_SCHEMA)
+
+
 def load_then_check(spark: SparkSession, manifest: DataFrame, contracts: DataFrame, rules: DataFrame,
                     scripts: DataFrame, landing_root: str, output_root: str, reject_root: str | None = None,
                     batches=None, report_root: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Load the chosen batches (all manifest batches by default); run a
     batch's rules only when all its enabled feeds loaded and no table its
-    rules need is missing.
+    rules need is missing. Tables that earlier loads published count too.
 
     Returns ``(summary, load_report, rule_report)``: one summary row per
     chosen batch, the batch load report, and the timed rule report. With
@@ -91,10 +124,8 @@ def load_then_check(spark: SparkSession, manifest: DataFrame, contracts: DataFra
     load_report = batch_load(spark, manifest, contracts, landing_root, output_root, reject_root,
                              [b for b in chosen if b in known])
     loads = load_report.collect()
-    published = {r.JobName: output_path(output_root, r.JobName) for r in loads if r.Status == SUCCESSFUL}
-    deps = R.rule_dependencies(rules, manifest)
-    missing = R.missing_tables(deps, registered_names(spark, published))
-    blocked = {r.batch_name for r in missing.select("batch_name").distinct().collect()}
+    published = published_tables(spark, output_root)
+    blocked = missing_by_batch(spark, rules, manifest, published)
     scripts_map = R.scripts_by_path(scripts)
 
     summary, all_ran = [], []

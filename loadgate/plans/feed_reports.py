@@ -70,6 +70,14 @@ def open_feeds(spark: SparkSession, manifest: DataFrame, contracts: DataFrame, l
         return list(pool.map(open_one, chosen))
 
 
+def jobs_with_files(spark: SparkSession, manifest: DataFrame, contracts: DataFrame, landing_root: str) -> DataFrame:
+    """``table_name`` of every enabled job that has files and a usable
+    contract. Lists the files and reads none of them."""
+    known = {name for name, contract in load_contracts(contracts).items() if contract.is_valid}
+    jobs = {f.job_name for f in collect_feeds(manifest) if f.file_name in known and list_file_paths(spark, landing_root, f)}
+    return spark.createDataFrame([(job,) for job in sorted(jobs)], "table_name string")
+
+
 def close_feeds(spark: SparkSession, feeds: list[OpenFeed]) -> None:
     """Remove the staged lines of opened feeds. Call it once every
     DataFrame computed from them has been consumed or written."""

@@ -18,6 +18,7 @@ from __future__ import annotations
 import io
 import posixpath
 import zipfile
+import zlib
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -35,12 +36,17 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
 # Workbooks handed to the Python worker per Arrow batch.
 WORKBOOKS_PER_BATCH = 8
-# Excel's day zero for serial dates (the 1900 system, as stored by writers).
+# Excel's day zero for serial dates (the 1900 system, as stored by writers),
+# and the serial days of the years 1 to 9999.
 SERIAL_DAY_ZERO = "1899-12-30"
+SERIAL_DAYS = (-693_593, 2_958_465)
+# ``cell_type`` of the one row that stands for a workbook that can't be read.
+UNREADABLE = "unreadable"
 
 
 def _text_of(elem) -> str:
-    return "".join(t.text or "" for t in elem.iter(f"{{{_NS['m']}}}t"))
+    """The text of a string item and its runs, without phonetic hints."""
+    return "".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in elem.findall(path, _NS))
 
 
 def workbook_cells(path: str, content: bytes):
@@ -85,7 +91,10 @@ def _cells_of_batches(batches):
     for batch in batches:
         rows = []
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            rows.extend(workbook_cells(path, content))
+            try:
+                rows.extend(list(workbook_cells(path, content)))
+            except (zipfile.BadZipFile, ElementTree.ParseError, LookupError, ValueError, EOFError, zlib.error) as exc:
+                rows.append((path, None, None, None, UNREADABLE, str(exc) or type(exc).__name__))
         data = list(zip(*rows)) if rows else [[] for _ in cols]
         yield pa.RecordBatch.from_arrays(
             [pa.array(data[0], pa.string()), pa.array(data[1], pa.string()), pa.array(data[2], pa.int32()),
@@ -96,6 +105,9 @@ def _cells_of_batches(batches):
 def read_workbook_cells(spark: SparkSession, paths: str | list[str], landing_root: str | None = None) -> DataFrame:
     """Every stored cell of the workbooks at ``paths`` (globs allowed).
 
+    A workbook that can't be read gives one row with ``cell_type``
+    ``unreadable`` and the error as its value, and no cells.
+
     With ``landing_root``, workbook paths are reported relative to it. The
     cells are staged as Parquet in the shared scratch folder, so the
     workbooks are unzipped once however many passes follow.
@@ -129,8 +141,10 @@ def column_index(letters: Column) -> Column:
 
 def nav_date(cell_type: Column, value: Column) -> Column:
     """A date cell as midnight: a number is a serial day (fraction
-    dropped); text is ``yyyy-MM-dd`` or ``dd.MM.yyyy``; anything else null."""
-    serial = F.floor(value.try_cast("double")).cast("int")
+    dropped; null outside the years 1 to 9999); text is ``yyyy-MM-dd`` or
+    ``dd.MM.yyyy``; anything else null."""
+    number = value.try_cast("double")
+    serial = F.floor(F.when((number >= SERIAL_DAYS[0]) & (number < SERIAL_DAYS[1] + 1), number)).cast("int")
     from_serial = F.date_add(F.lit(SERIAL_DAY_ZERO).cast("date"), serial)
     from_text = (F.when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(value, "yyyy-MM-dd"))
                  .when(value.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"), F.try_to_date(value, "dd.MM.yyyy")))

@@ -55,10 +55,11 @@ class FeedSpec:
     def glob(self, landing_root: str) -> str:
         """Hadoop glob of the feed's files under ``landing_root``."""
         d = self.source_directory.rstrip("/")
-        return f"{landing_root.rstrip('/')}{_glob_escape(d)}/{_glob_escape(self.file_name)}*.{_glob_escape(self.file_type)}"
+        return f"{landing_root.rstrip('/')}{glob_escape(d)}/{glob_escape(self.file_name)}*.{glob_escape(self.file_type)}"
 
 
-def _glob_escape(text: str) -> str:
+def glob_escape(text: str) -> str:
+    """A path in which glob characters stand for themselves."""
     out = []
     for ch in text:
         if ch in "{}[]*?\\":

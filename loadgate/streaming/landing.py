@@ -1,9 +1,9 @@
 """Continuous loading of a feed's files as they land.
 
-A Structured Streaming text source watches the feed's file pattern. Each
-micro-batch holds whole files (the file source never splits a file across
-batches); every file is validated on its own as a validated load checks a
-feed: header, field counts, numbers and dates. Then, per batch:
+A Structured Streaming file source watches the feed's file pattern and
+gives each micro-batch the names of new files, whose lines are then staged
+as for any load. Every file is validated on its own as a validated load
+checks a feed: header, field counts, numbers and dates. Then, per batch:
 
 * typed rows of passing files are written to ``<out>/published/batch_id=<n>``;
 * every line of a failing file, with its reject reason, goes to
@@ -18,19 +18,23 @@ the same folders: no repeats and no gaps. Source files are left in place.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadgate.operators.contracts import Contract
 from loadgate.operators.validate import checked_columns, file_profile, header_matches
-from loadgate.session import scratch_path
-from loadgate.sources.delimited import parse_lines, typed_feed, with_parsed
-from loadgate.sources.landing import FeedSpec, number_lines
+from loadgate.session import remove_scratch
+from loadgate.sources.delimited import parser, typed_feed, with_parsed
+from loadgate.sources.landing import FeedSpec, glob_escape, logical_path_text, stage_lines
 
 STATUS_SCHEMA = "file_path string, rows_read bigint, status string, rows_published bigint"
 PUBLISHED = "Published"
 QUARANTINED = "Quarantined"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def file_passes(contract: Contract, delimiter: str):
@@ -42,16 +46,20 @@ def file_passes(contract: Contract, delimiter: str):
 
 
 def _process_batch(spark: SparkSession, contract: Contract, feed: FeedSpec, landing_root: str,
-                   out_root: str, staging_root: str):
+                   out_root: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        staged_path = f"{staging_root}/batch_id={batch_id}"
-        staged = parse_lines(batch.withColumn("rid", F.monotonically_increasing_id()), contract, feed.delimiter)
-        staged.write.mode("overwrite").parquet(staged_path)
-        lines = number_lines(spark.read.parquet(staged_path), landing_root)
-        profile = file_profile(lines, contract, feed.delimiter).withColumn(
-            "passed", file_passes(contract, feed.delimiter))
-        verdict = profile.select("file_path", "passed", "data")
-        status = verdict.select(
+        # A trigger takes a bounded number of files, some of which Spark may name twice.
+        uris = [r.uri for r in batch.distinct().collect()]
+        staged, lines = stage_lines(spark, landing_root, [glob_escape(unquote(u)) for u in uris],
+                                    parser(contract, feed.delimiter))
+        try:
+            load(lines, batch_id)
+        finally:
+            remove_scratch(spark, staged)
+
+    def load(lines: DataFrame, batch_id: int) -> None:
+        profile = file_profile(lines, contract, feed.delimiter).withColumn("passed", file_passes(contract, feed.delimiter))
+        status = profile.select(
             "file_path", F.col("data").alias("rows_read"),
             F.when(F.col("passed"), F.lit(PUBLISHED)).otherwise(F.lit(QUARANTINED)).alias("status"),
             F.when(F.col("passed"), F.col("data")).otherwise(F.lit(0)).cast("bigint").alias("rows_published"))
@@ -89,37 +97,44 @@ def file_reasons(contract: Contract, delimiter: str):
 
 
 def start_landing_stream(spark: SparkSession, feed: FeedSpec, contract: Contract, landing_root: str,
-                         out_root: str, checkpoint: str, max_files_per_trigger: int = 1,
+                         out_root: str, checkpoint: str, max_files_per_trigger: int = 1000,
                          available_now: bool = True, interval: str = "30 seconds") -> StreamingQuery:
     """Start the stream over ``feed``'s files under ``landing_root``.
 
     With ``available_now`` the query processes every file present and
-    stops; otherwise it keeps watching, starting a micro-batch every
-    ``interval``. ``checkpoint`` holds the stream's progress and must be in
+    stops; otherwise it keeps watching, starting a micro-batch of up to
+    ``max_files_per_trigger`` files every ``interval``. ``checkpoint`` holds the stream's progress and must be in
     shared storage.
     """
     if not contract.is_valid:
         raise ValueError(f"contract {contract.name} has unknown types")
-    source = (spark.readStream.format("text").option("lineSep", "\n")
+    source = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .load(feed.glob(landing_root))
-              .select(F.col("_metadata.file_path").alias("uri"),
-                      F.col("_metadata.file_block_start").alias("block"),
-                      F.col("value").alias("line")))
+              .select(F.col("_metadata.file_path").alias("uri")))
     writer = (source.writeStream
-              .foreachBatch(_process_batch(spark, contract, feed, landing_root, out_root,
-                                           scratch_path(spark, "stream-lines")))
+              .foreachBatch(_process_batch(spark, contract, feed, landing_root, out_root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
-def stream_status(spark: SparkSession, out_root: str) -> DataFrame:
-    """One row per processed file: rows read, status and rows published."""
+def stream_status(spark: SparkSession, out_root: str, feed: FeedSpec, landing_root: str) -> DataFrame:
+    """One row per processed file: rows read, status and rows published.
+
+    Streams pass over files without any byte; those that lie in the landing
+    folder now are listed here as quarantined, since they have no header.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(feed.glob(landing_root))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    empty = [(logical_path_text(f.getPath().toUri().getRawPath(), landing_root), 0, QUARANTINED, 0) for f in found if f.getLen() == 0]
+    status = spark.createDataFrame(empty, STATUS_SCHEMA)
     try:
-        return spark.read.parquet(f"{out_root}/status").select("file_path", "rows_read", "status", "rows_published")
-    except Exception:
-        return spark.createDataFrame([], STATUS_SCHEMA)
+        return status.union(spark.read.parquet(f"{out_root}/status").select(*status.columns))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return status
 
 
 def published_rows(spark: SparkSession, out_root: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Load-then-check: rules run only for batches whose feeds all loaded."""
+"""Rules run only where the tables they need are published."""
 
 from conftest import write_file
-from loadgate.plans.checks import load_then_check
+from loadgate.plans.checks import check_published, load_then_check
 
 
 def test_rules_follow_successful_loads(spark, workdir):
@@ -30,3 +30,10 @@ def test_rules_follow_successful_loads(spark, workdir):
     assert {(r.DqcId, r.Result, r.Status) for r in report.collect()} == {("R1", "1", "Failed"),
                                                                         ("R2", "0", "Successful")}
     assert spark.read.parquet(f"{workdir}/reports/load_report").count() == 2
+    # A later check of one batch finds the tables that another batch published.
+    later = spark.createDataFrame(
+        [("OTHER", "R4", "SELECT COUNT(1) CNT FROM AJOB WHERE ID > 5", 1, "[ajob]", 0), ("LACKS", "R5", "SELECT 0 CNT", 1, "[AJOB, BJOB]", 0)],
+        rules.schema)
+    got = {(r.DqcId, tuple(r.MissingTables), r.Result, r.Status)
+           for r in check_published(spark, manifest, later, scripts, f"{workdir}/out").collect()}
+    assert got == {("R4", (), "0", "Successful"), ("R5", ("BJOB",), None, "Not run")}

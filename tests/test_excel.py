@@ -45,18 +45,29 @@ def test_workbooks_to_rows(spark, workdir):
                     ("A2", "n", "45352.75"), ("B2", "s", 3), ("C2", "inlineStr", " fx01 "),
                     ("A3", "inlineStr", "05.03.2024"), ("C3", "inlineStr", "FX0002")]),
         ("Bonds", [("A1", "s", 2), ("B1", "s", 0), ("C1", "s", 1), ("B2", "inlineStr", "2024-03-05"),
-                   ("C2", "n", "7.25")]),
+                   ("C2", "n", "7.25"), ("B3", "n", "1e300")]),
         ("Empty", [("A1", "s", 0), ("B1", "s", 1), ("C1", "s", 2)]),
     ], shared)
     cells = read_workbook_cells(spark, f"{workdir}/nav/*.xlsx")
-    assert cells.count() == 16
+    assert cells.count() == 17
     rows = {(r.SHEET_NAME, r.row_no): (r.NAV_DATE, r.AMT, r.FUND_CODE) for r in sheet_table(cells).collect()}
     assert rows == {
         ("Equity", 2): (dt.datetime(2024, 3, 1), "12,5", " fx01 "),
         ("Equity", 3): (dt.datetime(2024, 3, 5), None, "FX0002"),
         ("Bonds", 2): (dt.datetime(2024, 3, 5), "7.25", None),
+        ("Bonds", 3): (None, None, None),
     }
     amounts = {r.cell_ref: r.amount for r in amount_cells(cells).collect()}
     assert amounts == {"B2": Decimal("12.5000"), "C2": Decimal("7.2500")}
     one = sheet_table(cells, sheet_name="Equity", last_row=2, last_column="B").collect()
     assert [(r.row_no, r.AMT, r.FUND_CODE) for r in one] == [(2, "12,5", None)]
+
+
+def test_phonetic_hints_and_unreadable_workbooks(spark, workdir):
+    hinted = "\u6771\u4eac</t><rPh sb='0' eb='2'><t>TOKYO</t></rPh><t>"
+    write_workbook(f"{workdir}/NAV_1.xlsx", [("S", [("A1", "s", 0)])], [hinted])
+    with open(f"{workdir}/NAV_2.xlsx", "wb") as f:
+        f.write(b"made up for the test: not a workbook")
+    cells = {r.workbook_path.rsplit("/", 1)[1]: (r.cell_type, r.value) for r in read_workbook_cells(spark, f"{workdir}/*.xlsx").collect()}
+    assert cells["NAV_1.xlsx"] == ("s", "\u6771\u4eac")
+    assert cells["NAV_2.xlsx"][0] == "unreadable"

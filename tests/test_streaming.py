@@ -19,11 +19,14 @@ def test_stream_restart_no_repeats_no_gaps(spark, workdir):
     start_landing_stream(spark, feed, contract, land, out, ckpt).awaitTermination()
     write_file(f"{land}/in/T_3.csv", ["ID|D", "3|2024-01-03"])
     write_file(f"{land}/in/T_4.csv", ["ID|X", "4|2024-01-04"])
+    write_file(f"{land}/in/T_5 [new] 100%.csv", ["ID|D", "5|2024-01-05"])
+    write_file(f"{land}/in/T_6.csv", [])
     start_landing_stream(spark, feed, contract, land, out, ckpt).awaitTermination()
-    status = {r.file_path: (r.rows_read, r.status, r.rows_published) for r in stream_status(spark, out).collect()}
+    status = {r.file_path: (r.rows_read, r.status, r.rows_published) for r in stream_status(spark, out, feed, land).collect()}
     assert status == {"/in/T_1.csv": (2, "Published", 2), "/in/T_2.csv": (1, "Quarantined", 0),
-                      "/in/T_3.csv": (1, "Published", 1), "/in/T_4.csv": (1, "Quarantined", 0)}
-    assert sorted(r.ID for r in published_rows(spark, out).collect()) == [1, 1, 3]
+                      "/in/T_3.csv": (1, "Published", 1), "/in/T_4.csv": (1, "Quarantined", 0),
+                      "/in/T_5 [new] 100%.csv": (1, "Published", 1), "/in/T_6.csv": (0, "Quarantined", 0)}
+    assert sorted(r.ID for r in published_rows(spark, out).collect()) == [1, 1, 3, 5]
     quarantined = spark.read.parquet(f"{out}/quarantine")
     assert quarantined.count() == 4
     assert quarantined.filter(F.col("error_details").isNotNull()).count() == 1
