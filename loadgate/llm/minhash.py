@@ -5,7 +5,9 @@ smallest and the largest, which halves the hashing for a given length.
 Documents that agree in a band of values are compared on their full sets:
 first with one document per band bucket, which joins groups of copies
 quickly; then, where a bucket still holds several groups, each
-document outside the largest one with all others there.
+document outside the largest one with all others there. These meet in
+blocks of bounded size: a product of two small matrices gives the common
+shingles of all documents of two blocks, and only links leave it.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ MIN_PERCENT = 80
 SHINGLE_WORDS = 2
 _KEYS = mixed(np.arange(1, 1 + 2 * PERMUTATIONS, dtype=np.uint64)) | np.uint64(1)
 _BLOCK = 8192
+#: Shingles of all documents in a block, on average, and pairs of blocks
+#: handed to a Python worker at once.
+BLOCK_SHINGLES = 16_384
+_BLOCK_PAIRS = 64
 
 
 def shingle_set(text: str | None, words_each: int = SHINGLE_WORDS) -> np.ndarray:
@@ -88,6 +94,50 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
     return common.where(F.col("both") * 100 >= (F.col("sum") - F.col("both")) * min_percent).select("a", "b")
 
 
+def _blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members of each band bucket with their sets, in blocks: ``band`` and
+    ``docs``. ``size`` counts the shingles of all members of a bucket."""
+    return (members.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / BLOCK_SHINGLES)))
+            .select("band", "block", "doc_id", "component").join(sets, "doc_id")
+            .groupBy("band", "block").agg(F.collect_list(F.struct("doc_id", "component", "shingles")).alias("docs")).drop("block"))
+
+
+def common_shingles(sets: tuple[pa.ListArray, pa.ListArray]) -> np.ndarray:
+    """How many shingles each set of the first list shares with each of the second."""
+    flat = [np.asarray(side.flatten()) for side in sets]
+    owners = [np.repeat(np.arange(len(side)), np.asarray(side.value_lengths())) for side in sets]
+    shared = np.intersect1d(*flat)
+    total = np.zeros((len(sets[0]), len(sets[1])), dtype=np.int64)
+    for start in range(0, len(shared), _BLOCK):
+        part, holds = shared[start : start + _BLOCK], []
+        for side, values, owner in zip(sets, flat, owners, strict=True):
+            place = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            found = part[place] == values
+            holds.append(np.zeros((len(side), len(part)), dtype=np.float32))
+            holds[-1][owner[found], place[found]] = 1
+        total += (holds[0] @ holds[1].T).astype(np.int64)
+    return total
+
+
+def _linked_blocks(outside: DataFrame, everyone: DataFrame, min_percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between documents of different components in the
+    blocks of a bucket, one for each document and other component."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = [np.zeros((0, 2), dtype=np.int64)]
+            for pair in zip(batch.column("outside"), batch.column("docs"), strict=True):
+                (a, group_a, set_a), (b, group_b, set_b) = (side.values.flatten() for side in pair)
+                both = common_shingles((set_a, set_b))
+                union = np.add.outer(np.asarray(set_a.value_lengths(), dtype=np.int64), np.asarray(set_b.value_lengths(), dtype=np.int64)) - both
+                i, j = np.nonzero((100 * both >= min_percent * union) & np.not_equal.outer(np.asarray(group_a), np.asarray(group_b)))
+                _, first = np.unique(np.stack([i, np.asarray(group_b)[j]], axis=1), axis=0, return_index=True)
+                links.append(np.stack([np.asarray(a)[i[first]], np.asarray(b)[j[first]]], axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(side) for side in np.concatenate(links).T], ["a", "b"])
+
+    return outside.withColumnRenamed("docs", "outside").join(everyone, "band").select("outside", "docs").mapInArrow(compare, "a long, b long")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Groups of near-duplicate documents (``doc_id``, ``text``).
 
@@ -104,7 +154,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, mi
     signed = stored("signatures", signatures(documents, shingle_words))
     # Equal sets share one representative; only these are compared.
     classes = stored("classes", signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))
-    banded = signed.select("doc_id", "bands").join(classes.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
+    banded = signed.select("doc_id", "n_shingles", "bands").join(classes.select("doc_id"), "doc_id", "left_semi").select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     order = F.struct(F.xxhash64("doc_id").alias("order"), "doc_id")
     buckets = (banded.groupBy("band").agg(F.min(order).alias("first"), F.max(order).alias("last"))
                .where("first.doc_id != last.doc_id").select("band", F.col("first.doc_id").alias("first")))
@@ -125,15 +175,23 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, mi
     centres = stored("centres", _confirmed(stars, sets, min_percent).groupBy("a").agg(F.min("b").alias("b"), F.collect_set("b").alias("all")))
     links = centres.select("a", "b").union(centres.select(F.explode("all"), "b")).distinct()
     joined = connected_components(links)
-    grouped = stored("grouped", members.select("band", "doc_id").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    grouped = stored("grouped", members.select("band", "doc_id", "n_shingles").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                      .withColumn("component", F.coalesce("component", "doc_id")))
-    largest = (grouped.groupBy("band", "component").agg(F.count("*").alias("n"))
-               .groupBy("band").agg(F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
-               .where("groups > 1").select("band", F.col("largest.component").alias("largest")))
-    outside = grouped.join(largest, "band").where("component != largest").select("band", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
-    rest = (outside.join(grouped, "band").where("component != other_component")
-            .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
-    components = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_confirmed(rest, sets, min_percent)))
+    # Where a bucket still holds several groups, documents outside its largest one meet all others.
+    split = (grouped.groupBy("band", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+             .groupBy("band").agg(F.max(F.struct("n", "component", "size")).alias("largest"), F.sum("size").alias("size"), F.count("*").alias("groups"))
+             .where("groups > 1").select("band", "largest", "size"))
+    mixed = grouped.join(split, "band")
+    outside = mixed.where("component != largest.component").withColumn("size", F.col("size") - F.col("largest.size"))
+    # Rows of blocks are large, so a session of its own hands few of them to Python at once.
+    few = spark.newSession()
+    few.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(_BLOCK_PAIRS))
+    blocks = []
+    for rows in (outside, mixed):
+        _blocks(rows, sets).write.parquet(path := scratch_path(spark, "blocks"))
+        blocks.append(few.read.parquet(path))
+    rest = _linked_blocks(*blocks, min_percent)
+    components = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(stored("links", rest)))
     represented = classes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"))
     return (signed.select("doc_id", "n_shingles", "set_key").join(represented, "set_key", "left")

@@ -3,12 +3,13 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from document_fixtures import documents
 
 from loadgate.llm.components import connected_components
 from loadgate.llm.line_dedup import repeated_lines, without_lines
-from loadgate.llm.minhash import near_duplicates
+from loadgate.llm.minhash import common_shingles, near_duplicates
 from loadgate.llm.suffix_dedup import WINDOW, without_repeats
 
 
@@ -104,3 +105,31 @@ def test_components_of_random_links(spark):
 def test_empty_table(documents):
     nothing = documents([(1, "x")]).where("false")
     assert without_repeats(nothing).count() == repeated_lines(nothing).count() == near_duplicates(nothing).count() == 0
+
+
+def test_common_shingles():
+    rng = random.Random(7)
+    sides = [[sorted(rng.sample(range(30_000), n)) for n in sizes] for sizes in ((20_000, 1, 300), (25_000, 40))]
+    got = common_shingles(tuple(pa.array(side, pa.list_(pa.int64())) for side in sides))
+    assert got.tolist() == [[len(set(a) & set(b)) for b in sides[1]] for a in sides[0]]
+
+
+def test_near_duplicates_around_the_limit(documents):
+    """Made-up copies of one text, each with many changes, so that some
+    pairs in a group are links and others just miss."""
+    rng = random.Random(3)
+    base = [f"w{rng.randrange(900)}" for _ in range(120)]
+    texts = []
+    for doc_id in range(150):
+        own = list(base)
+        for _ in range(rng.randrange(12)):
+            own[rng.randrange(len(own))] = f"x{rng.randrange(10**6)}"
+        texts.append((doc_id, " ".join(own)))
+    sets = {doc_id: set(zip(text.split(), text.split()[1:])) for doc_id, text in texts}
+    root = {doc_id: doc_id for doc_id in sets}
+    links = [(a, b) for a, x in sets.items() for b, y in sets.items() if a < b and 100 * len(x & y) >= 80 * len(x | y)]
+    for _ in sets:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    assert len(set(root.values())) > 10
+    assert {row.doc_id: row.component_id for row in near_duplicates(documents(texts)).collect()} == root
