@@ -9,7 +9,8 @@ within one word of each other, and comparing each with the earliest of them
 is enough: no group of lines is ever paired with itself.
 
 A line close to another one shares the first or the last half of its words
-with it. Lines that share no half with any other are spared the variants.
+with it. Lines that share no half with any other are spared the variants, and
+so are short lines, which only equal lines repeat.
 """
 
 from __future__ import annotations
@@ -25,20 +26,20 @@ from loadgate.llm.text_chunks import balanced_batches
 from loadgate.llm.word_hashes import RunHashes, hash_words, mixed
 from loadgate.session import scratch_path
 
-#: Lines with fewer words are left alone: one word makes up too much of them.
+#: Lines with fewer words repeat equal lines only: one word makes up too much of them.
 MIN_WORDS = 8
 _ITSELF, _SHORTER, _REPLACED = 0, 1, 2
 _HALVES = ("head", "tail", "shorter_head", "shorter_tail")
 
 
 def _line_words(texts: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, number (from 0) and word count of each line of the texts that is
-    long enough, and the hashes of all their words, one line after another."""
+    """Row, number (from 0) and word count of each line of the texts that has
+    a word, and the hashes of all their words, one line after another."""
     rows, numbers, counts, words = [], [], [], []
     for row, text in texts:
         for number, line in enumerate(text.encode("utf-8").split(b"\n")):
             own = line.split()
-            if len(own) >= MIN_WORDS:
+            if own:
                 rows.append(row)
                 numbers.append(number)
                 counts.append(len(own))
@@ -56,9 +57,10 @@ def _whole_texts(texts: pa.Array) -> Iterator[list[tuple[int, str]]]:
 
 
 def line_keys(documents: DataFrame) -> DataFrame:
-    """A row per line of at least ``MIN_WORDS`` words: ``doc_id``, ``line_no``,
-    ``line`` (a hash of its words) and hashes of its halves, both as they are
-    and as a line with one word less would have them."""
+    """A row per line with a word: ``doc_id``, ``line_no``, ``line`` (a hash of
+    its words) and hashes of its halves, both as they are and as a line with
+    one word less would have them; null in lines of fewer than ``MIN_WORDS``
+    words."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,11 +68,12 @@ def line_keys(documents: DataFrame) -> DataFrame:
                 rows, numbers, counts, words = _line_words(texts)
                 runs, ends = RunHashes(words), np.cumsum(counts)
                 starts = ends - counts
-                found = [mixed(runs.of(starts, ends) + counts.astype(np.uint64))]
+                line, halves = mixed(runs.of(starts, ends) + counts.astype(np.uint64)), []
                 for total in (counts, counts - 1):
                     half, tag = total // 2, (2 * total).astype(np.uint64)
-                    found += [mixed(runs.of(starts, starts + half) + tag), mixed(runs.of(ends - (total - half), ends) + tag + np.uint64(1))]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows)), pa.array(numbers), *[pa.array(x.view(np.int64)) for x in found]],
+                    halves += [mixed(runs.of(starts, starts + half) + tag), mixed(runs.of(ends - (total - half), ends) + tag + np.uint64(1))]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows)), pa.array(numbers), pa.array(line.view(np.int64)),
+                                                  *[pa.array(x.view(np.int64), mask=counts < MIN_WORDS) for x in halves]],
                                                  ["doc_id", "line_no", "line", *_HALVES])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -122,8 +125,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
     Lines are the parts of ``text`` between line feeds, compared by their
     words; earlier is by ``doc_id`` and then place. Lines of fewer than
-    ``MIN_WORDS`` words are left alone, as are null and empty texts. Rows
-    with the same ``doc_id`` count as one document.
+    ``MIN_WORDS`` words repeat equal lines only, and lines without a word
+    nothing. Rows with the same ``doc_id`` count as one document.
     """
     spark = documents.sparkSession
 
@@ -134,7 +137,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     lines = stored("lines", line_keys(documents))
     place = F.struct("doc_id", "line_no")
     distinct = stored("distinct-lines", lines.groupBy("line").agg(F.min(place).alias("place"), *[F.first(half).alias(half) for half in _HALVES]))
-    halves = distinct.select("line", "place", F.explode(F.array(*_HALVES)).alias("half"))
+    halves = distinct.where(F.col(_HALVES[0]).isNotNull()).select("line", "place", F.explode(F.array(*_HALVES)).alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("least"), F.max("line").alias("most")).where("least != most").select("half")
     wanted = (halves.join(shared, "half", "left_semi").select("line", "place").distinct()
               .groupBy("place.doc_id").agg(F.collect_list(F.struct("place.line_no", "line")).alias("wanted")))
@@ -162,9 +165,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     near = (pairs.join(compared.select("line", "words"), "line")
             .join(compared.select(F.col("line").alias("partner"), F.col("words").alias("partner_words")), "partner")
             .where(_within_one_word("words", "partner_words")).select("line").distinct())
-    verdicts = distinct.select("line", "place").join(near.withColumn("near", F.lit(True)), "line", "left")
-    return (lines.select("line", "doc_id", "line_no").join(verdicts, "line")
-            .where(F.col("near").isNotNull() | (place != F.col("place"))).select("doc_id", "line_no"))
+    kept = distinct.select("line", "place").join(near, "line", "left_anti")
+    # Joined by place as well, so that a line found everywhere is spread over all tasks.
+    return lines.select("line", place.alias("place")).join(kept, ["line", "place"], "left_anti").select("place.*")
 
 
 def without_lines(documents: DataFrame, repeated: DataFrame) -> DataFrame:

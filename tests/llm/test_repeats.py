@@ -74,6 +74,11 @@ def test_repeated_lines(documents, texts):
         assert row.text == (text if text is None else "\n".join(line for i, line in enumerate(text.split("\n")) if (row.doc_id, i) not in expected))
 
 
+def test_short_lines_repeat_equal_lines_only(documents):
+    table = documents([(1, "Released under the MIT License.\n\none two three\nend"), (2, "one two  three\n\none two four\nend\nReleased under the MIT License."), (3, "end\n \nend")])
+    assert {tuple(row) for row in repeated_lines(table).collect()} == {(2, 0), (2, 3), (2, 4), (3, 0), (3, 2)}
+
+
 @pytest.mark.parametrize("each", [2, 5])
 def test_near_duplicates(documents, texts, each):
     def shingles(text):
