@@ -21,6 +21,10 @@ BUCKETS_LOG2 = 16
 ORDERS = (1, 2, 3)
 #: Documents per language that the model is fitted on, at most about.
 TRAINING_DOCUMENTS = 3000
+#: How far below the range of its language a text is clearly not in it, in nats per n-gram.
+MARGIN = 1.0
+#: N-grams at which a text's mean log-probability counts for about 70 %: that of short texts varies.
+SHORT_GRAMS = 300
 #: The answer for texts without a letter.
 UNDETERMINED = "und"
 
@@ -69,6 +73,16 @@ def _hash_block(rows: list[int], pieces: list[str]) -> tuple[np.ndarray, np.ndar
     return np.array(rows), starts, buckets
 
 
+def _sample(labelled: DataFrame, documents: int) -> tuple[dict[str, int], DataFrame]:
+    """Labelled documents by language, and about so many of each language."""
+    labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    sizes = {row.lang: row.n for row in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    if not sizes:
+        return sizes, labelled
+    share = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(documents / n)) for lang, n in sizes.items()])
+    return sizes, labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+
+
 def fit(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> tuple[list[str], np.ndarray]:
     """Languages and their log-probability matrix, from ``doc_id``, ``text``
     and ``lang`` of labelled documents.
@@ -77,13 +91,10 @@ def fit(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> tu
     are left out. A language with more than ``training_documents`` documents
     is represented by about that many, chosen by a hash of their id.
     """
-    labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    sizes = {row.lang: row.n for row in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes, chosen = _sample(labelled, training_documents)
     languages = sorted(sizes)
     if not languages:
         return [], np.zeros((2**BUCKETS_LOG2 + 1, 0), dtype=np.float32)
-    share = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(training_documents / sizes[lang])) for lang in languages])
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -138,6 +149,59 @@ def predict(spark: SparkSession, text: Column | str, languages: list[str], matri
     return classify(text)
 
 
+def likelihood(spark: SparkSession, text: Column | str, languages: list[str], matrix: np.ndarray) -> Column:
+    """``struct<lang string, mean double, grams long>``: the language in which
+    the letters of a text are likeliest, the mean log-probability that its
+    n-grams have there, and their number.
+
+    Whatever stands between letters counts as one space, so that numbers and
+    mark-up make no text unlikely. Null without text or languages.
+    """
+    shared = spark.sparkContext.broadcast((languages, matrix))
+
+    @F.arrow_udf("lang string, mean double, grams long")
+    def measure(texts: pa.Array) -> pa.Array:
+        names, log_p = shared.value
+        sums, sizes = np.zeros((len(texts), max(1, len(names)))), np.zeros(len(texts), dtype=np.int64)
+        for rows, starts, buckets in gram_blocks(texts if names else texts[:0]):
+            for row, start, end in zip(rows, starts[::2], starts[1::2], strict=True):
+                sums[row] += log_p[buckets[:, start:end]].sum(axis=(0, 1), dtype=np.float64)
+                sizes[row] += buckets[:, start:end].size
+        lang = np.array(names or [None], dtype=object)[sums.argmax(axis=1)]
+        return pa.StructArray.from_arrays([pa.array(lang, pa.string(), mask=sizes == 0), pa.array(sums.max(axis=1) / np.maximum(sizes, 1), mask=sizes == 0), pa.array(sizes)],
+                                          ["lang", "mean", "grams"])
+
+    # Letters after a digit belong to a number or key, not to a word.
+    return measure(F.regexp_replace(F.regexp_replace(text, r"\p{N}[\p{L}\p{M}\p{N}]*", " "), r"[^\p{L}\p{M}]+", " "))
+
+
+def usual_likelihoods(spark: SparkSession, labelled: DataFrame) -> dict[str, tuple[float, float]]:
+    """For each language the median of its documents' mean log-probabilities,
+    and how far below it all but a hundredth of them stay, short ones
+    counting less. Measured on held-out documents, under a model of the
+    others; languages without either are left out."""
+    model = fit(labelled.where(~held_out()))
+    _, chosen = _sample(labelled.where(held_out()), TRAINING_DOCUMENTS)
+    rows = chosen.select("lang", likelihood(spark, "text", *model).alias("found")).where("lang = found.lang").select("found.*").toArrow()
+    langs, means, grams = (rows.column(c).to_numpy() for c in ("lang", "mean", "grams"))
+    usual = {}
+    for lang in set(langs):
+        own = langs == lang
+        median = float(np.median(means[own]))
+        usual[lang] = median, float(np.quantile((median - means[own]) * np.sqrt(grams[own] / (grams[own] + SHORT_GRAMS)), 0.99))
+    return usual
+
+
+def is_unlike(found: Column, usual: dict[str, tuple[float, float]]) -> Column:
+    """Whether a text with the ``likelihood`` ``found`` lies clearly below the
+    range of its likeliest language; false if that range is unknown."""
+    below = F.lit(False)
+    for name, (median, reach) in usual.items():
+        short = F.sqrt(found["grams"] / (found["grams"] + SHORT_GRAMS))
+        below = F.when(found["lang"] == name, (F.lit(median) - found["mean"]) * short > reach + MARGIN).otherwise(below)
+    return F.coalesce(below, F.lit(False))
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the fifth of documents that training never sees."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
