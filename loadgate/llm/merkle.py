@@ -180,21 +180,22 @@ def manifest(leaves: DataFrame, block_levels: int = BLOCK_LEVELS) -> DataFrame:
     ``folded_root``, the root of the version with the changed leaf, or that
     found from the leaf itself. No leaves give no rows.
     """
-    spark, path = leaves.sparkSession, scratch_path(leaves.sparkSession, "leaves")
-    # As written in a leaf, a source is never null; nulls come first, then sources by their bytes.
-    named = leaves.select(written(F.col("source")).alias("tree"), "source", "doc_id", "leaf", "changed")
-    numbered(named, "tree", ["doc_id", "leaf", "changed"]).withColumnRenamed("leaf", "node").write.parquet(path)
-    placed = spark.read.parquet(path)
-
-    _folded(placed, False, block_levels).drop("steps").write.parquet(path := scratch_path(spark, "nodes"))
-    subroots = _tops(spark.read.parquet(path), block_levels)
-    # One node per source, which together form the last tree.
-    firsts = placed.where("place = 0").select("tree", "source").join(subroots.where("place = 0").select("tree", "top"), "tree")
-    last = numbered(firsts.select(F.lit("").alias("all"), "source", F.col("tree").alias("name"), F.col("top").alias("node")), "all", ["source"])
-    last.write.parquet(path := scratch_path(spark, "subroots"))
-    roots = _tops(spark.read.parquet(path).withColumnRenamed("all", "tree"), block_levels)
-    named_roots = spark.read.parquet(path).select(F.col("name").alias("tree"), "place").join(
-        roots.select("place", F.col("steps").alias("last_steps"), F.col("top").alias("root")), "place").drop("place")
+    spark = leaves.sparkSession
+
+    def stored(kind: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(path := scratch_path(spark, kind))
+        return spark.read.parquet(path)
+
+    # As written in a leaf, a source is never null. Stored first, since finding ranges reads the leaves once more.
+    named = stored("leaves", leaves.select(written(F.col("source")).alias("tree"), "source", "doc_id", F.col("leaf").alias("node"), "changed"))
+    placed = stored("placed-leaves", numbered(named, "tree", ["doc_id", "node", "changed"]))
+
+    subroots = _tops(stored("nodes", _folded(placed, False, block_levels).drop("steps")), block_levels)
+    # One node per source, which together form the last tree: null first, then sources by their bytes.
+    firsts = placed.where("place = 0").select("tree", "source").join(subroots.where("place = 0").select("tree", F.col("top").alias("node")), "tree")
+    sources = stored("subroots", numbered(firsts.select(F.lit("").alias("tree"), "source", F.col("tree").alias("name"), "node"), "tree", ["source"]))
+    roots = _tops(sources, block_levels).select("place", F.col("steps").alias("last_steps"), F.col("top").alias("root"))
+    named_roots = sources.select(F.col("name").alias("tree"), "place").join(roots, "place").drop("place")
     # The way up from each block of leaves travels as a row before the block's first.
     ways = subroots.join(named_roots, "tree").select(
         "tree", (F.col("place") * FANOUT**block_levels).alias("place"), "top", "root", F.concat("steps", "last_steps").alias("steps"), F.lit(0).alias("is_leaf"))

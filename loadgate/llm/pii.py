@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadgate.llm.text_spans import blank_out, count_of, cut, let, match_spans, replace_spans, spans_text, tagged, text_blocks
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -32,7 +34,7 @@ class Kind:
     """
 
     name: str
-    #: A cheap test that every text with a match passes.
+    #: A cheap test that every text with a match of either pattern passes.
     hint: str
     pattern: str
     #: What a match must also fulfil.
@@ -67,7 +69,7 @@ KINDS = (
          r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[47][0-9]{2}([ -])[0-9]{6}\2[0-9]{5})(?![0-9])",
          r"^(?:4|5[1-5]|2[2-7]|3[0-9]|6)",
          r"(?i)(?:card|visa|credit|carte|karte|tarjeta|paid)\W*$"),
-    Kind("phone", r"\+[0-9]|\([0-9]{3}\)",
+    Kind("phone", r"\+[0-9]|[0-9]{3}[ .-][0-9]{3}",
          r"\+[0-9][\x20().0-9-]+[0-9]",
          lambda value: F.length(_digits(value)).between(10, 15),
          r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|(?<=[0-9][ .-])[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])",
@@ -81,6 +83,8 @@ MIN_PROBABILITY = 0.9
 
 #: Rounds of expectation maximisation and steps of the classifier's descent.
 EM_ROUNDS = 50
+#: What is expected of a labeler weighs as much as this share of all proposals.
+PRIOR_SHARE = 0.5
 DESCENT_STEPS = 2000
 
 #: The labelers. Each votes 1 for personal data, -1 against it, or 0.
@@ -88,25 +92,9 @@ LABELERS = ("format", "check", "gazetteer", "context", "edges")
 _SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
-def _spans(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as structs of ``start``, ``end`` (in
-    characters, exclusive) and ``value``: a match begins after all matches
-    and all pieces of text between them that come before it."""
-    matches, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-
-    def add(done: Column, at: Column) -> Column:
-        start = done["end"] + F.length(at["gap"])
-        end = start + F.length(at["value"])
-        return F.struct(end.alias("end"), F.concat(done["spans"], F.array(
-            F.struct(start.alias("start"), end.alias("end"), at["value"].alias("value")))).cast(_SPAN).alias("spans"))
-
-    pairs = F.zip_with(matches, F.slice(gaps, F.lit(1), F.size(matches)), lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("end"), F.array().cast(_SPAN).alias("spans")), add, lambda done: done["spans"])
-
-
 def _plain(text: Column, kind: Kind) -> Column:
     """Spans of a kind that its fixed pattern and its check find."""
-    found = F.filter(_spans(text, kind.pattern), lambda span: kind.check(span["value"]))
+    found = F.filter(match_spans(text, kind.pattern), lambda span: kind.check(span["value"]))
     return F.when(text.rlike(kind.hint), found).otherwise(F.array().cast(_SPAN))
 
 
@@ -114,10 +102,10 @@ def _proposed(text: Column, kind: Kind) -> Column:
     """Spans that the looser pattern of a kind proposes, each with the
     labelers' ``votes`` in the order of ``LABELERS``."""
 
-    def label(span: Column) -> Column:
+    def label(blocks: Column, span: Column) -> Column:
         value = span["value"]
-        before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARS)))
-        around = F.concat(F.right(before, F.lit(1)), F.lit(" "), F.substring(text, span["end"] + 1, F.lit(1)))
+        before = cut(blocks, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"])
+        around = F.concat(F.right(before, F.lit(1)), F.lit(" "), cut(blocks, span["end"], span["end"] + 1))
         votes = F.array(
             F.when(F.regexp_replace(value, kind.pattern, "") == "", 1).otherwise(-1),
             F.when(kind.check(value), 1).otherwise(-1),
@@ -126,8 +114,8 @@ def _proposed(text: Column, kind: Kind) -> Column:
             F.when(around.rlike("[A-Za-z0-9]"), -1).otherwise(1))
         return F.struct(span["start"].alias("start"), span["end"].alias("end"), votes.alias("votes"))
 
-    return F.when(text.rlike(kind.hint), F.transform(_spans(text, kind.proposal), label)).otherwise(
-        F.array().cast("array<struct<start:int,end:int,votes:array<int>>>"))
+    labelled = let(text_blocks(text), lambda blocks: F.transform(match_spans(text, kind.proposal), lambda span: label(blocks, span)))
+    return F.when(text.rlike(kind.hint), labelled).otherwise(F.array().cast("array<struct<start:int,end:int,votes:array<int>>>"))
 
 
 def estimate_truth(counts: dict[tuple[str, tuple[int, ...]], int]) -> dict[tuple[str, tuple[int, ...]], float]:
@@ -137,17 +125,20 @@ def estimate_truth(counts: dict[tuple[str, tuple[int, ...]], int]) -> dict[tuple
     ``counts`` holds the number of proposals of each combination. Labelers
     are taken as independent given the truth; each has a probability of each
     vote for true and for false proposals, and each kind a share of true ones.
+    That a labeler is mostly right counts as seen in some proposals. Else those
+    that agree by chance could take the others' errors for truth.
     """
+    expected, prior = {1: 0.7, 0: 0.2, -1: 0.1}, 1 + PRIOR_SHARE * sum(counts.values())
     truth = {key: (1 + sum(vote > 0 for vote in key[1])) / (2 + sum(vote != 0 for vote in key[1])) for key in counts}
     kinds = {kind for kind, _ in counts}
     for _ in range(EM_ROUNDS):
         weight = {True: {k: n * truth[k] for k, n in counts.items()}, False: {k: n * (1 - truth[k]) for k, n in counts.items()}}
         share = {kind: (1 + sum(w for k, w in weight[True].items() if k[0] == kind)) / (2 + sum(n for k, n in counts.items() if k[0] == kind)) for kind in kinds}
-        chance = {(real, i, vote): (1 + sum(w for k, w in weight[real].items() if k[1][i] == vote)) / (3 + sum(weight[real].values()))
+        chance = {(real, i, vote): (prior * expected[vote if real else -vote] + sum(w for k, w in weight[real].items() if k[1][i] == vote)) / (prior + sum(weight[real].values()))
                   for real in (True, False) for i in range(len(LABELERS)) for vote in (-1, 0, 1)}
         for kind, votes in counts:
-            real, false = (prior * math.prod(chance[is_real, i, vote] for i, vote in enumerate(votes))
-                           for is_real, prior in ((True, share[kind]), (False, 1 - share[kind])))
+            real, false = (weighed * math.prod(chance[is_real, i, vote] for i, vote in enumerate(votes))
+                           for is_real, weighed in ((True, share[kind]), (False, 1 - share[kind])))
             truth[kind, votes] = real / (real + false)
     return truth
 
@@ -181,47 +172,37 @@ def fit(documents: DataFrame) -> dict[str, list[float]]:
     return train_classifier({(row["kind"], tuple(row["votes"])): row["count"] for row in rows})
 
 
-def personal_spans(text: Column, weights: dict[str, list[float]]) -> tuple[Column, Column]:
-    """Two arrays of ``struct<start, order, end, kind>``, each sorted by
-    start and then kind as listed in ``KINDS``: the spans found by fixed
-    patterns, and these with the accepted proposals that overlap none of
-    their kind. A null text has none."""
+def personal_spans(text: Column, weights: dict[str, list[float]]) -> Column:
+    """Two arrays of tagged spans, each sorted by start and then kind as
+    listed in ``KINDS``: ``plain``, found by fixed patterns, and ``every``,
+    these and the accepted proposals from the text beside those of their
+    kind. A null text has none."""
     text = F.coalesce(text, F.lit(""))
     least = math.log(MIN_PROBABILITY / (1 - MIN_PROBABILITY))
 
-    def of_kind(order: int, kind: Kind) -> tuple[Column, Column]:
-        def tagged(span: Column) -> Column:
-            return F.struct(span["start"].alias("start"), F.lit(order).alias("order"), span["end"].alias("end"), F.lit(kind.name).alias("kind"))
-
+    def more(kind: Kind, own: Column) -> Column:
         def accepted(span: Column) -> Column:
             score = F.lit(weights[kind.name][0])
             for i, weight in enumerate(weights[kind.name][1:]):
                 score += F.lit(weight) * F.get(span["votes"], F.lit(i))
             # Whatever the other labelers say, a number that fails its check is none.
-            checked = F.get(span["votes"], F.lit(LABELERS.index("check"))) > 0
-            return checked & (score >= least) & ~F.exists(own, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
+            return (F.get(span["votes"], F.lit(LABELERS.index("check"))) > 0) & (score >= least)
 
-        own = _plain(text, kind)
-        plain = F.transform(own, tagged)
-        return plain, F.concat(plain, F.transform(F.filter(_proposed(text, kind), accepted), tagged)) if kind.name in weights else plain
+        return F.filter(let(blank_out(text, own), lambda rest: _proposed(rest, kind)), accepted)
 
-    plain, every = zip(*[of_kind(order, kind) for order, kind in enumerate(KINDS)], strict=True)
-    return F.sort_array(F.concat(*plain)), F.sort_array(F.concat(*every))
+    def both(plain: Column) -> Column:
+        own = [F.get(plain, F.lit(order)) for order in range(len(KINDS))]
+        found = [tagged(spans, order, kind.name) for order, (spans, kind) in enumerate(zip(own, KINDS, strict=True))]
+        added = [tagged(more(kind, spans), order, kind.name) for order, (spans, kind) in enumerate(zip(own, KINDS, strict=True)) if kind.name in weights]
+        return F.struct(F.sort_array(F.concat(*found)).alias("plain"), F.sort_array(F.concat(*found, *added)).alias("every"))
+
+    return let(F.array(*[_plain(text, kind) for kind in KINDS]), both)
 
 
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets.
     Overlapping spans become one, under the kind of the first."""
-
-    def replace(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["end"]
-        return F.struct(
-            F.greatest(done["end"], span["end"]).alias("end"),
-            F.when(fresh, F.concat(done["text"], F.substring(text, done["end"] + 1, span["start"] - done["end"]),
-                                   F.lit("<"), span["kind"], F.lit(">"))).otherwise(done["text"]).alias("text"))
-
-    return F.aggregate(spans, F.struct(F.lit(0).alias("end"), F.lit("").alias("text")), replace,
-                       lambda done: F.concat(done["text"], F.substring(text, done["end"] + 1, F.length(text))))
+    return replace_spans(text, spans, lambda span: F.concat(F.lit("<"), span["kind"], F.lit(">")))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,15 +215,6 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     then kind, joined by commas.
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    plain, every = personal_spans(F.col("text"), fit(documents))
-
-    def count(name: str) -> Column:
-        return F.size(F.filter("plain", lambda span: span["kind"] == name)).cast("long").alias(f"n_{name}")
-
-    def written(spans: str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-    return documents.select("doc_id", plain.alias("plain"), every.alias("every")).select(
-        "doc_id",
-        *[count(kind.name) for kind in KINDS],
-        F.sha2(written("plain").cast("binary"), 256).alias("base_sha256"), written("every").alias("spans"))
+    found = documents.select("doc_id", personal_spans(F.col("text"), fit(documents)).alias("found")).select("doc_id", "found.*")
+    return found.select("doc_id", *[count_of(F.col("plain"), kind.name).alias(f"n_{kind.name}") for kind in KINDS],
+                        F.sha2(spans_text(F.col("plain")).cast("binary"), 256).alias("base_sha256"), spans_text(F.col("every")).alias("spans"))

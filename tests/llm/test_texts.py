@@ -115,11 +115,51 @@ def test_personal_data(documents):
     rows = [(1, "ü a.b@mail.example.com, 10.0.0.1 and +1 (269) 555-3296 4111111111111111 end"), (2, "x@y 1.2.3.999 4111111111111112"), (3, None),
             (4, "4111 1111 1111 1111 c@d.org_e@f.org")] + [(10 + i, f"mail u{i}@mail.example.com or +1 (269) 555-32{i:02}, card 4111111111111111.") for i in range(30)]
     table = documents(rows)
-    plain, every = pii.personal_spans(F.col("text"), pii.fit(table))
-    found = {row.doc_id: row for row in table.select("doc_id", plain.alias("plain"), every.alias("every"), pii.redact(F.col("text"), every).alias("clean")).collect()}
+    spotted = table.select("doc_id", "text", pii.personal_spans(F.col("text"), pii.fit(table)).alias("found")).select("doc_id", "text", "found.*")
+    found = {row.doc_id: row for row in spotted.withColumn("clean", pii.redact(F.col("text"), F.col("every"))).collect()}
     spans = lambda own: [(s.kind, s.start, s.end) for s in own]
     assert spans(found[1].plain) == [("email", 2, 22), ("ip", 24, 32)]
     assert spans(found[1].every) == [("email", 2, 22), ("ip", 24, 32), ("phone", 37, 54), ("card", 55, 71)]
     assert found[1].clean == "ü <email>, <ip> and <phone> <card> end"
     assert not found[2].every and not found[3].every
     assert spans(found[4].plain) == [("card", 0, 19), ("email", 20, 27), ("email", 27, 35)]
+
+
+def passes_luhn(digits):
+    own = [int(c) for c in reversed(digits)]
+    return (sum(own[::2]) + sum(sum(divmod(2 * d, 10)) for d in own[1::2])) % 10 == 0
+
+
+PERSONAL = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m, digits: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m, digits: all(int(part) <= 255 for part in m[0].split("."))),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda m, digits: 14 <= len(digits) <= 19 and passes_luhn(digits)),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m, digits: 10 <= len(digits) <= 15),
+}
+
+
+def test_plain_personal_spans_equal_plain_expressions(documents):
+    # Random mixtures of made-up pieces of addresses and numbers.
+    rng = random.Random(8)
+    parts = ["4111 1111 1111 1111", "4111111111111111", "+1 (269) 555-3296", "+", "10.0.0.1", "256.1.1.1", ".", "@", "a.b", "mail.example", "com", "-", " ", "7", "42", "é\U0001f600", "\n", "(20) 7946 0958"]
+    rows = [(i, "".join(rng.choices(parts, k=rng.randrange(25)))) for i in range(600)]
+    spotted = documents(rows).select("text", pii.personal_spans(F.col("text"), {}).alias("found")).select("text", "found.*").collect()
+    for row in spotted:
+        expected = sorted((m.start(), order, m.end(), kind) for order, (kind, (pattern, check)) in enumerate(PERSONAL.items())
+                          for m in re.finditer(pattern, row.text) if check(m, re.sub("[^0-9]", "", m[0])))
+        assert [tuple(span) for span in row.plain] == expected == [tuple(span) for span in row.every]
+
+
+def test_phone_without_country_code_is_proposed(documents):
+    # Made-up numbers; none has a plus sign.
+    rows = [(i, f"call (20) 7946 09{i:02}.") for i in range(10, 60)]
+    proposed = documents(rows).select(F.size(pii._proposed(F.col("text"), pii.KINDS[3])).alias("n")).collect()
+    assert {row.n for row in proposed} == {1}
+
+
+def test_many_numbers_in_one_text(documents):
+    # Made-up numbers, so many that time growing with their square would show.
+    text = "call +1 (269) 555-3296 or 10.0.0.1, " * 20_000
+    row = documents([(1, text)]).select("text", pii.personal_spans(F.col("text"), {"phone": [0.0] * 6}).alias("found")).select("text", "found.*").withColumn(
+        "clean", pii.redact(F.col("text"), F.col("every"))).first()
+    assert len(row.plain) == 40_000 and row.clean == "call <phone> or <ip>, " * 20_000
