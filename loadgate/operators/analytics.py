@@ -50,6 +50,21 @@ def business_date_from_path(path: Column, prefix: str) -> Column:
     return F.try_to_date(F.regexp_extract(path, rf"{prefix}_([0-9]{{8}})", 1), "yyyyMMdd")
 
 
+def trial_balance(ledger: DataFrame) -> DataFrame:
+    """Per account and posting month with rows: ``rows``, ``opening``,
+    ``movement`` and ``closing`` balance of AMT_RPT.
+
+    A null amount counts as 0, and rows without a date form a last month,
+    null. Balances run over an account's months, of which there are few,
+    never over its rows.
+    """
+    months = ledger.groupBy("COA", F.date_format("POSTING_DATE", "yyyy-MM").alias("posting_month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("AMT_RPT"), F.lit(0)).cast("decimal(28,2)").alias("movement"))
+    until = Window.partitionBy("COA").orderBy(F.col("posting_month").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    closed = months.withColumn("closing", F.sum("movement").over(until).cast("decimal(28,2)"))
+    return closed.select("COA", "posting_month", "rows", (F.col("closing") - F.col("movement")).cast("decimal(28,2)").alias("opening"), "movement", "closing")
+
+
 def late_postings(ledger_with_path: DataFrame, prefix: str = "GLJRNL", max_days: int = 30) -> DataFrame:
     """Per business month of the file: rows, rows posted more than
     ``max_days`` before the business date, and rows without a posting date."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from loadgate.functions.fields import header_text
 from loadgate.operators.contracts import Contract, load_contracts
+from loadgate.operators.profile import PROFILE_COLUMNS, column_profile
 from loadgate.operators.sinks import read_reject_sample, write_reject_sample
 from loadgate.operators.validate import (
     file_profile,
@@ -47,21 +48,15 @@ class OpenFeed:
 
 def open_feeds(spark: SparkSession, manifest: DataFrame, contracts: DataFrame, landing_root: str,
                jobs: list[str] | None = None, parallelism: int = 4) -> list[OpenFeed]:
-    """The distinct enabled feeds (each file pattern of a job once), each
+    """The distinct enabled feeds (one per job, of all its file patterns), each
     with its contract, file list and staged lines (None without files).
     Feeds are listed and staged concurrently on a bounded thread pool."""
     contract_map = load_contracts(contracts)
-    seen, chosen = set(), []
-    for feed in collect_feeds(manifest):
-        pattern = replace(feed, batch_name="")
-        if pattern in seen or (jobs is not None and feed.job_name not in jobs):
-            continue
-        seen.add(pattern)
-        chosen.append(feed)
+    chosen = list({feed.job_name: feed for feed in collect_feeds(manifest) if jobs is None or feed.job_name in jobs}.values())
 
     def open_one(feed: FeedSpec) -> OpenFeed:
         paths = list_file_paths(spark, landing_root, feed)
-        contract = contract_map.get(feed.file_name)
+        contract = contract_map.get(feed.file_name) if feed.is_uniform else None
         parse = parser(contract, feed.delimiter) if contract is not None and contract.is_valid else None
         staged, lines = stage_lines(spark, landing_root, feed.glob(landing_root), parse) if paths else (None, None)
         return OpenFeed(feed, contract, lines, files_frame(spark, paths), staged)
@@ -74,7 +69,7 @@ def jobs_with_files(spark: SparkSession, manifest: DataFrame, contracts: DataFra
     """``table_name`` of every enabled job that has files and a usable
     contract. Lists the files and reads none of them."""
     known = {name for name, contract in load_contracts(contracts).items() if contract.is_valid}
-    jobs = {f.job_name for f in collect_feeds(manifest) if f.file_name in known and list_file_paths(spark, landing_root, f)}
+    jobs = {f.job_name for f in collect_feeds(manifest) if f.is_uniform and f.file_name in known and list_file_paths(spark, landing_root, f)}
     return spark.createDataFrame([(job,) for job in sorted(jobs)], "table_name string")
 
 
@@ -199,6 +194,15 @@ def reject_samples(spark: SparkSession, feeds: list[OpenFeed], reject_root: str)
     return union_all(spark, parts, "job_name string, file_path string, line_no bigint, raw_line string, error_details string")
 
 
+def feed_profiles(spark: SparkSession, feeds: list[OpenFeed]) -> DataFrame:
+    """A profile of every column of each typed feed, for writing contracts and
+    rules (see ``operators.profile.column_profile``)."""
+    parts = [column_profile(typed_feed(f.lines, f.contract, f.feed.delimiter)).select(F.lit(f.feed.job_name).alias("job_name"), *PROFILE_COLUMNS)
+             for f in feeds if f.usable]
+    return union_all(spark, parts, "job_name string, position int, column_name string, rows bigint, nulls bigint, distinct_values bigint, "
+                                   "min_value string, max_value string, top_value string, top_rows bigint, max_length int")
+
+
 def glob_matches(spark: SparkSession, feeds: list[OpenFeed]) -> DataFrame:
     """Per enabled feed, its matched files with their data line counts; a
     feed matching nothing gives one row with a null path."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.functions.fields import drop_cr, header_text, split_fields
-from loadgate.functions.values import is_blank, is_checked_type, is_unparseable, parse_value
+from loadgate.functions.values import DOUBLE_PATTERN, INTEGER_PATTERN, STANDARD, Formats, is_blank, is_checked_type, is_unparseable, parse_date_text, parse_value
 from loadgate.operators.contracts import Contract
 
 
@@ -38,7 +38,7 @@ def value_column(position: int) -> str:
     return f"v_{position}"
 
 
-def parse_lines(lines: DataFrame, contract: Contract, delimiter: str) -> DataFrame:
+def parse_lines(lines: DataFrame, contract: Contract, delimiter: str, formats: Formats = STANDARD) -> DataFrame:
     """Parse every row's ``line`` as a data line of ``contract``.
 
     Adds ``empty_text`` (nothing but a ``\\r``), ``n_fields``, one typed
@@ -51,17 +51,17 @@ def parse_lines(lines: DataFrame, contract: Contract, delimiter: str) -> DataFra
              .withColumn("fields", split_fields(F.col("text"), delimiter)))
     cols = {"empty_text": F.col("text") == "", "n_fields": F.size("fields")}
     for c in contract.columns:
-        cols[value_column(c.position)] = parse_value(raw_field(c.position), c.spark_type)
+        cols[value_column(c.position)] = parse_value(raw_field(c.position), c.spark_type, formats)
         if is_checked_type(c.spark_type):
             cols[f"blank_{c.position}"] = is_blank(raw_field(c.position))
-            cols[f"bad_{c.position}"] = is_unparseable(raw_field(c.position), c.spark_type)
+            cols[f"bad_{c.position}"] = is_unparseable(raw_field(c.position), c.spark_type, formats)
     parsed = split.withColumns(cols)
     return parsed.withColumn("error_details", _error_details(contract)).drop("text", "fields")
 
 
-def parser(contract: Contract, delimiter: str):
+def parser(contract: Contract, delimiter: str, formats: Formats = STANDARD):
     """``parse_lines`` as a one-argument function, for staging."""
-    return lambda lines: parse_lines(lines, contract, delimiter)
+    return lambda lines: parse_lines(lines, contract, delimiter, formats)
 
 
 def with_parsed(lines: DataFrame, contract: Contract, delimiter: str) -> DataFrame:
@@ -141,10 +141,10 @@ def infer_types(lines: DataFrame, delimiter: str) -> DataFrame:
     names = header_row.select(split_fields(F.col("header"), delimiter).alias("n")).first().n
     parsed = with_fields(lines, delimiter).filter("is_data")
     checks = {
-        "int": lambda v: v.rlike(r"^[+-]?[0-9]+$") & v.try_cast("int").isNotNull(),
-        "bigint": lambda v: v.rlike(r"^[+-]?[0-9]+$") & v.try_cast("bigint").isNotNull(),
-        "double": lambda v: v.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
-        "date": lambda v: v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(v, "yyyy-MM-dd").isNotNull(),
+        "int": lambda v: v.rlike(INTEGER_PATTERN) & v.try_cast("int").isNotNull(),
+        "bigint": lambda v: v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull(),
+        "double": lambda v: v.rlike(DOUBLE_PATTERN),
+        "date": lambda v: parse_date_text(v, "yyyy-MM-dd").isNotNull(),
     }
     aggs = []
     for i in range(len(names)):

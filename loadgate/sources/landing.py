@@ -1,7 +1,8 @@
 """Landed files: feed specs, file listing and numbered lines.
 
 A feed is every file directly in ``source_directory`` whose name starts
-with ``file_name`` and ends with ``.`` + ``file_type``. Directories in the
+with ``file_name`` and ends with ``.`` + ``file_type``. A job may have several
+such patterns, whose files form one feed. Directories in the
 manifest are logical (``/landing/...``); a deployment maps them onto
 storage with ``landing_root`` (a local folder, ``hdfs://...``,
 ``s3a://...``). Reported paths are the logical ones.
@@ -18,7 +19,7 @@ position in the split. The offset table has one row per split.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -38,7 +39,8 @@ SPLIT_BROADCAST_MAX_ROWS = 1_000_000
 
 @dataclass(frozen=True)
 class FeedSpec:
-    """One manifest row: where a feed's files land and how to read them."""
+    """Where a job's files land and how to read them: one manifest row, and
+    ``others``, the job's further rows."""
 
     batch_name: str
     job_name: str
@@ -46,23 +48,29 @@ class FeedSpec:
     file_name: str
     file_type: str
     delimiter: str
+    others: tuple[FeedSpec, ...] = ()
+
+    @property
+    def is_uniform(self) -> bool:
+        """Whether all patterns share a contract and a delimiter, as one feed must."""
+        return all((other.file_name, other.delimiter) == (self.file_name, self.delimiter) for other in self.others)
 
     @property
     def pattern_text(self) -> str:
-        """The feed's file pattern as reported: ``dir/prefix*.ext``."""
-        return f"{self.source_directory.rstrip('/')}/{self.file_name}*.{self.file_type}"
+        """The feed's file patterns as reported: ``dir/prefix*.ext``, joined by commas."""
+        return ", ".join(f"{f.source_directory.rstrip('/')}/{f.file_name}*.{f.file_type}" for f in (self, *self.others))
 
     def glob(self, landing_root: str) -> str:
         """Hadoop glob of the feed's files under ``landing_root``."""
-        d = self.source_directory.rstrip("/")
-        return f"{landing_root.rstrip('/')}{glob_escape(d)}/{glob_escape(self.file_name)}*.{glob_escape(self.file_type)}"
+        own = [f"{glob_escape(f.source_directory.rstrip('/'))}/{glob_escape(f.file_name)}*.{glob_escape(f.file_type)}" for f in (self, *self.others)]
+        return landing_root.rstrip("/") + (own[0] if len(own) == 1 else "{" + ",".join(own) + "}")
 
 
 def glob_escape(text: str) -> str:
     """A path in which glob characters stand for themselves."""
     out = []
     for ch in text:
-        if ch in "{}[]*?\\":
+        if ch in "{},[]*?\\":
             out.append("\\")
         out.append(ch)
     return "".join(out)
@@ -70,14 +78,19 @@ def glob_escape(text: str) -> str:
 
 def collect_feeds(manifest: DataFrame, batch_names: list[str] | None = None) -> list[FeedSpec]:
     """Enabled feeds as specs on the driver (the manifest is a control
-    table), exact repeats once, sorted by batch and job."""
+    table), sorted by batch and job. All patterns of a job form one feed,
+    whichever of the chosen batches list them; exact repeats count once."""
     feeds = manifest.filter(F.col("flag") == 1).select(
         "batch_name", "job_name", "source_directory", "file_name", "file_type",
         F.coalesce(F.col("delimiter"), F.lit("|")).alias("delimiter"))
     if batch_names is not None:
         feeds = feeds.filter(F.col("batch_name").isin(list(batch_names)))
-    specs = {FeedSpec(*r) for r in feeds.collect()}
-    return sorted(specs, key=lambda f: (f.batch_name, f.job_name, f.source_directory, f.file_name, f.file_type))
+    specs = sorted({FeedSpec(*r) for r in feeds.collect()}, key=lambda f: (f.job_name, f.source_directory, f.file_name, f.file_type, f.delimiter))
+    jobs: dict[str, dict[FeedSpec, None]] = {}
+    for spec in specs:
+        jobs.setdefault(spec.job_name, {})[replace(spec, batch_name="")] = None
+    wanted = sorted({(spec.batch_name, spec.job_name) for spec in specs})
+    return [replace(first, batch_name=batch, others=tuple(others)) for batch, job in wanted for first, *others in [jobs[job]]]
 
 
 def logical_path(uri: Column, landing_root: str) -> Column:
