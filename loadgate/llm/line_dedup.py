@@ -22,12 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.llm.text_chunks import balanced_batches
 from loadgate.llm.word_hashes import RunHashes, hash_words, mixed
 from loadgate.session import scratch_path
 
 #: Lines with fewer words repeat equal lines only: one word makes up too much of them.
 MIN_WORDS = 8
+#: Characters of text handled at once; a longer text is handled alone.
+BATCH_CHARS = 500_000
 _ITSELF, _SHORTER, _REPLACED = 0, 1, 2
 _HALVES = ("head", "tail", "shorter_head", "shorter_tail")
 
@@ -35,25 +36,34 @@ _HALVES = ("head", "tail", "shorter_head", "shorter_tail")
 def _line_words(texts: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row, number (from 0) and word count of each line of the texts that has
     a word, and the hashes of all their words, one line after another."""
-    rows, numbers, counts, words = [], [], [], []
-    for row, text in texts:
-        for number, line in enumerate(text.encode("utf-8").split(b"\n")):
-            own = line.split()
-            if own:
-                rows.append(row)
-                numbers.append(number)
-                counts.append(len(own))
-                words += own
-    return np.array(rows, dtype=np.int64), np.array(numbers, dtype=np.int32), np.array(counts, dtype=np.int64), hash_words(words)
+    encoded = [text.encode("utf-8") for _, text in texts]
+    joined = b"\n".join(encoded)
+    words, starts = hash_words(joined)
+    line_ends = np.flatnonzero(np.frombuffer(joined, dtype=np.uint8) == ord("\n"))
+    lines, counts = np.unique(np.searchsorted(line_ends, starts), return_counts=True)
+    # Lines count on from one text to the next.
+    begins = np.cumsum([0, *[len(text) + 1 for text in encoded[:-1]]])
+    firsts = np.searchsorted(line_ends, begins)
+    own = np.searchsorted(firsts, lines, side="right") - 1
+    return np.array([row for row, _ in texts], dtype=np.int64)[own], (lines - firsts[own]).astype(np.int32), counts, words
+
+
+def _line_hashes(runs: RunHashes, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Hashes of lines that begin at so many words and have so many."""
+    return mixed(runs.of(starts, starts + counts) + counts.astype(np.uint64))
 
 
 def _whole_texts(texts: pa.Array) -> Iterator[list[tuple[int, str]]]:
-    """Batches of whole texts: pieces of a long one are put together."""
-    for batch in balanced_batches(texts):
-        if len(batch) > 1:
+    """Texts with their rows, together until they reach ``BATCH_CHARS``."""
+    batch, size = [], 0
+    for row, text in enumerate(texts):
+        batch.append((row, text.as_py() or ""))
+        size += len(batch[-1][1])
+        if size >= BATCH_CHARS:
             yield batch
-        elif batch[0][1] == (text := texts[batch[0][0]].as_py() or "") or text.startswith(batch[0][1]):
-            yield [(batch[0][0], text)]
+            batch, size = [], 0
+    if batch:
+        yield batch
 
 
 def line_keys(documents: DataFrame) -> DataFrame:
@@ -68,7 +78,7 @@ def line_keys(documents: DataFrame) -> DataFrame:
                 rows, numbers, counts, words = _line_words(texts)
                 runs, ends = RunHashes(words), np.cumsum(counts)
                 starts = ends - counts
-                line, halves = mixed(runs.of(starts, ends) + counts.astype(np.uint64)), []
+                line, halves = _line_hashes(runs, starts, counts), []
                 for total in (counts, counts - 1):
                     half, tag = total // 2, (2 * total).astype(np.uint64)
                     halves += [mixed(runs.of(starts, starts + half) + tag), mixed(runs.of(ends - (total - half), ends) + tag + np.uint64(1))]
@@ -145,13 +155,19 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text, own in zip(*(batch.column(c) for c in ("doc_id", "text", "wanted")), strict=True):
-                split, own = text.as_py().encode("utf-8").split(b"\n"), own.as_py()
-                places = [{"doc_id": doc_id.as_py(), "line_no": x["line_no"]} for x in own]
-                words = [hash_words(split[x["line_no"]].split()).view(np.int64) for x in own]
-                yield pa.RecordBatch.from_arrays([pa.array([x["line"] for x in own]), pa.array(places, pa.struct({"doc_id": pa.int64(), "line_no": pa.int32()})), pa.array(words, pa.list_(pa.int64()))],
-                                                 ["line", "place", "words"])
-
-    compared = stored("compared-lines", documents.where("text is not null").select(F.col("doc_id").cast("long"), "text").dropDuplicates(["doc_id"]).join(wanted, "doc_id")
+                _, numbers, counts, words = _line_words([(0, text.as_py())])
+                starts = np.cumsum(counts) - counts
+                hashes = _line_hashes(RunHashes(words), starts, counts).view(np.int64)
+                # Rows may share an id: only the text that holds the line there counts.
+                wanted = {(x["line_no"], x["line"]) for x in own.as_py()}
+                found = [i for i, place in enumerate(zip(numbers.tolist(), hashes.tolist(), strict=True)) if place in wanted]
+                places = [{"doc_id": doc_id.as_py(), "line_no": numbers[i]} for i in found]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[found]), pa.array(places, pa.struct({"doc_id": pa.int64(), "line_no": pa.int32()})),
+                     pa.array([words[starts[i] : starts[i] + counts[i]].view(np.int64) for i in found], pa.list_(pa.int64()))], ["line", "place", "words"])
+
+    # Rows that repeat give the same lines again, which does no harm below.
+    compared = stored("compared-lines", documents.where("text is not null").select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
                       .mapInArrow(fetch, "line long, place struct<doc_id:long,line_no:int>, words array<long>"))
     variants = stored("line-variants", _variants(compared))
     known = F.struct("place", "line")
@@ -173,10 +189,12 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 def without_lines(documents: DataFrame, repeated: DataFrame) -> DataFrame:
     """``documents`` with the given lines (``doc_id``, ``line_no``) taken out
     of ``text``; all other columns are kept as they are."""
-    gone = repeated.groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone")).withColumnRenamed("doc_id", "_gone_id")
-    left = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_gone", i))
-    return (documents.join(gone, F.col("doc_id") == F.col("_gone_id"), "left")
-            .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))).select(*documents.columns))
+    gone = repeated.groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
+    # Within a struct, no column of the table can clash with those added here.
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"), "doc_id").join(gone, "doc_id", "left")
+    left = F.filter(F.split("document.text", "\n", -1), lambda line, i: ~F.array_contains("gone", i))
+    text = F.when(F.col("gone").isNull(), F.col("document.text")).otherwise(F.array_join(left, "\n"))
+    return rows.select(*[text.alias(c) if c == "text" else F.col(f"document.`{c}`") for c in documents.columns])
 
 
 def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

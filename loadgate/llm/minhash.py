@@ -44,7 +44,7 @@ def shingle_set(text: str | None, words_each: int = SHINGLE_WORDS) -> np.ndarray
     """Sorted distinct hashes of a text's shingles. Words are what lies
     between ASCII white space, with A-Z in lower case; a text with fewer
     words than a shingle has them all as its only one."""
-    words = hash_words((text or "").encode("utf-8").lower().split())
+    words, _ = hash_words((text or "").encode("utf-8").lower())
     if not len(words):
         return words
     each = min(words_each, len(words))

@@ -5,9 +5,6 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
-
-from loadgate.llm.text_chunks import ChunkCache
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -20,16 +17,6 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _memory() -> ChunkCache:
-    return ChunkCache(lambda words: map(xxh3_64_intdigest, words))
-
-
-def hash_words(words: list[bytes]) -> np.ndarray:
-    """Hashes of words given as bytes; a worker remembers those it has seen."""
-    return np.fromiter(map(_memory().values([words]).__getitem__, words), dtype=np.uint64, count=len(words))
-
-
 @lru_cache(maxsize=32)
 def _powers(n: int) -> np.ndarray:
     """The first ``n`` powers of the base and of its inverse."""
@@ -55,3 +42,20 @@ class RunHashes:
         """Hash of a run with hash ``first`` and so many words, followed by
         a run with hash ``second``."""
         return first + second * self.powers[length]
+
+
+_OF_BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
+_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
+
+def hash_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first byte of each word, a run of bytes without ASCII white space.
+
+    Equal words have equal hashes in every text. All words of a text are
+    hashed at once, and none is remembered.
+    """
+    data = np.frombuffer(text, dtype=np.uint8)
+    inside = np.concatenate([[False], ~_IS_SPACE[data], [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    return mixed(RunHashes(_OF_BYTE[data]).of(starts, ends) + (ends - starts).astype(np.uint64)), starts

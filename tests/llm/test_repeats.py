@@ -1,6 +1,7 @@
 """Repeated byte strings, lines and documents against brute force."""
 
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from loadgate.llm.components import connected_components
 from loadgate.llm.line_dedup import repeated_lines, without_lines
 from loadgate.llm.minhash import common_shingles, near_duplicates
 from loadgate.llm.suffix_dedup import WINDOW, without_repeats
+from loadgate.llm.word_hashes import hash_words
 
 
 def words(rng, n):
@@ -138,3 +140,17 @@ def test_near_duplicates_around_the_limit(documents):
             root[a] = root[b] = min(root[a], root[b])
     assert len(set(root.values())) > 10
     assert {row.doc_id: row.component_id for row in near_duplicates(documents(texts)).collect()} == root
+
+
+def test_lines_of_rows_that_share_an_id(documents):
+    line = "one two three four five six seven eight nine ten"
+    table = documents([(1, "short"), (1, f"a\nb\n{line}"), (2, f"x\n{line} more"), (2, "y"), (3, line), (3, line)])
+    assert {tuple(row) for row in repeated_lines(table).collect()} == {(2, 1), (3, 0)}
+
+
+def test_word_hashes():
+    text = "ab  cd\tab\x0bé\x1cx\n\nab cd" * 50
+    hashes, starts = hash_words(text.encode())
+    own = re.findall(rb"[^\x20\x09-\x0D]+", text.encode())
+    assert len(own) == len(hashes) == len(starts) and len(set(zip(own, hashes.tolist()))) == len(set(own)) == len(set(hashes.tolist()))
+    assert [len(part) for part in hash_words(b"")] == [len(part) for part in hash_words(b" \n")] == [0, 0]
