@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from loadgate.llm.text_chunks import ChunkCache, balanced_batches, split_words
+from loadgate.llm.text_chunks import REMEMBERED, ChunkCache, balanced_batches, split_words
 from loadgate.session import scratch_path
 
 #: Tokens in a sequence, and the token after each document.
@@ -32,12 +32,14 @@ SEPARATOR = 0
 #: Parts into which rows of one size are split for ranking.
 SALTS = 16
 _ITEM, _GAP, _PLACED = 0, 1, 2
+#: Words that the tokenizer gets at once, since what it returns takes much more memory than their ids.
+_ENCODED = 4096
 
 
 @lru_cache(maxsize=1)
-def word_ids(tokenizer_file: str) -> tuple[ChunkCache, tuple[str, ...]]:
-    """This worker's memory of the token ids of words, as bytes of 32-bit
-    integers, and the strings that the tokenizer takes whole."""
+def word_ids(tokenizer_file: str, remembered: int = REMEMBERED) -> tuple[ChunkCache, tuple[str, ...]]:
+    """This worker's memory of the token ids of so many words, as bytes of
+    32-bit integers, and the strings that the tokenizer takes whole."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -47,23 +49,26 @@ def word_ids(tokenizer_file: str) -> tuple[ChunkCache, tuple[str, ...]]:
     whole = tuple(token.content for token in tokenizer.get_added_tokens_decoder().values())
 
     def encode(words: list[str]) -> Iterator[bytes]:
-        return (np.array(found.ids, dtype="<u4").tobytes() for found in tokenizer.encode_batch_fast(words, add_special_tokens=False))
+        for start in range(0, len(words), _ENCODED):
+            for found in tokenizer.encode_batch_fast(words[start : start + _ENCODED], add_special_tokens=False):
+                yield np.array(found.ids, dtype="<u4").tobytes()
 
-    return ChunkCache(encode), whole
+    return ChunkCache(encode, remembered), whole
 
 
-def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, remembered: int = REMEMBERED) -> DataFrame:
     """Documents as runs of at most ``capacity`` tokens.
 
     Each document is its tokens and a separator; a longer one is cut, and
     its last piece may be shorter. Returns ``doc_id``, ``piece`` (from 0),
     ``start``, ``length`` and ``ids_crc32`` (of the ids as little-endian
     unsigned 32-bit integers). A null text counts as empty: one separator.
+    A worker remembers the ids of so many distinct words.
     """
     separator = np.array([SEPARATOR], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, whole = word_ids(tokenizer_file)
+        cache, whole = word_ids(tokenizer_file, remembered)
         for batch in batches:
             doc_ids, rows = batch.column("doc_id"), []
             current, parts = 0, []
@@ -206,12 +211,12 @@ def pack(items: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     return full.union(placed.select(F.col("id").alias("item"), "sequence_id"))
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, remembered: int = REMEMBERED) -> DataFrame:
     """Tokenize documents (``doc_id``, ``text``) and pack them: the columns of
     ``token_pieces`` with ``sequence_id`` and ``offset``. Pieces of a sequence
     follow each other from offset 0 without a gap."""
     spark, path = documents.sparkSession, scratch_path(documents.sparkSession, "pieces")
-    token_pieces(documents, tokenizer_file, capacity).withColumn("item", F.monotonically_increasing_id()).write.parquet(path)
+    token_pieces(documents, tokenizer_file, capacity, remembered).withColumn("item", F.monotonically_increasing_id()).write.parquet(path)
     pieces = spark.read.parquet(path)
     before = Window.partitionBy("sequence_id").orderBy("item").rowsBetween(Window.unboundedPreceding, -1)
     return (pieces.join(pack(pieces.select("item", "length"), capacity), "item")
