@@ -35,9 +35,8 @@ def left_join_skew_safe(left: DataFrame, right: DataFrame, left_key: str, right_
     n_hot = hot.count()
     if n_hot == 0:
         return left.join(right, F.col(left_key) == F.col(right_key), "left")
-    if n_hot > BROADCAST_MAX_ROWS:
-        raise ValueError(f"{n_hot} hot keys: raise hot_rows")
-    hot = F.broadcast(hot)
+    if n_hot <= BROADCAST_MAX_ROWS:
+        hot = F.broadcast(hot)
     is_hot_left = F.col(left_key) == F.col(HOT_KEY)
     is_hot_right = F.col(right_key) == F.col(HOT_KEY)
     right_hot = (right.join(hot, is_hot_right, "left_semi")

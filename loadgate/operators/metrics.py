@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,15 @@ def first_value_text(df: DataFrame) -> str | None:
     return None if row is None else row.v
 
 
+def run_metric_sets(spark: SparkSession, metrics: DataFrame, targets: dict[str, str]) -> DataFrame:
+    """Run every metric set of the table against its target. The metrics of a
+    set without one are reported as errors."""
+    untargeted = (metrics.filter(~F.col("set_name").isin(list(targets))).select("set_name", "check_no", "check_name").distinct()
+                  .select("set_name", F.col("check_no").cast("int").alias("check_no"), "check_name",
+                          F.concat(F.lit("no table is known for the metric set "), "set_name").alias("result"), F.lit(True).alias("is_error")))
+    return reduce(DataFrame.unionByName, [run_metric_set(spark, metrics, name, target) for name, target in targets.items()], untargeted)
+
+
 def run_metric_set(spark: SparkSession, metrics: DataFrame, set_name: str, target: str,
                    parallelism: int = 4) -> DataFrame:
     """Run every metric of one set against ``target``: a Parquet path or a

@@ -14,7 +14,8 @@ from loadgate.session import join_small
 def append_run(report: DataFrame, history_path: str, run_time: dt.datetime) -> None:
     """Add a rule suite's report to the stored history, under the run's
     date. Its rules count as started at ``run_time``; earlier reports stay."""
-    start = F.lit(run_time).cast("timestamp_ntz")
+    # As text, the time doesn't pass through any time zone.
+    start = F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz")
     took = F.col("EndTime") - F.col("StartTime")
     store_runs(report.select(F.col("BatchName").alias("batch_name"), F.col("DqcId").alias("dqc_id"), start.alias("start_time"),
                              (start + took).alias("end_time"), F.col("Result").alias("result"), F.col("Status").alias("status")),

@@ -1,6 +1,7 @@
 """Rules run only where the tables they need are published."""
 
 from conftest import write_file
+from loadgate.operators.metrics import run_metric_sets
 from loadgate.plans.checks import check_published, load_then_check
 
 
@@ -37,3 +38,11 @@ def test_rules_follow_successful_loads(spark, workdir):
     got = {(r.DqcId, tuple(r.MissingTables), r.Result, r.Status)
            for r in check_published(spark, manifest, later, scripts, f"{workdir}/out").collect()}
     assert got == {("R4", (), "0", "Successful"), ("R5", ("BJOB",), None, "Not run")}
+
+
+def test_metric_set_without_a_table_is_an_error(spark, workdir):
+    spark.range(3).write.parquet(f"{workdir}/t")
+    metrics = spark.createDataFrame([("a", 1, "n", "SELECT count(1) FROM __TABLE__"), ("b", 1, "n", "SELECT 1"), ("b", 1, "n", "SELECT 1")],
+                                    "set_name string, check_no int, check_name string, sql_template string")
+    found = run_metric_sets(spark, metrics, {"a": f"{workdir}/t"}).collect()
+    assert sorted(map(tuple, found)) == [("a", 1, "n", "3", False), ("b", 1, "n", "no table is known for the metric set b", True)]
