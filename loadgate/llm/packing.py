@@ -33,7 +33,7 @@ SEPARATOR = 0
 SALTS = 16
 _ITEM, _GAP, _PLACED = 0, 1, 2
 #: Words that the tokenizer gets at once, since what it returns takes much more memory than their ids.
-_ENCODED = 4096
+_ENCODED = 32_768
 
 
 @lru_cache(maxsize=1)
