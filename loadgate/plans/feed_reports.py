@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.functions.fields import header_text
+from loadgate.operators.column_matches import matching_columns
 from loadgate.operators.contracts import Contract, load_contracts
 from loadgate.operators.profile import PROFILE_COLUMNS, column_profile
 from loadgate.operators.sinks import read_reject_sample, write_reject_sample
@@ -203,6 +204,16 @@ def feed_profiles(spark: SparkSession, feeds: list[OpenFeed]) -> DataFrame:
                                    "min_value string, max_value string, top_value string, top_rows bigint, max_length int")
 
 
+def join_columns(spark: SparkSession, feeds: list[OpenFeed]) -> DataFrame:
+    """Which columns of different typed feeds hold the same values, for
+    writing rules that join them (see ``operators.column_matches``)."""
+    tables = {f.feed.job_name: typed_feed(f.lines, f.contract, f.feed.delimiter) for f in feeds if f.usable}
+    if tables:
+        return matching_columns(tables)
+    return union_all(spark, [], "job_name string, position int, column_name string, other_job_name string, other_position int, other_column_name string, "
+                                "distinct_values bigint, shared_values bigint, matched_rows bigint, joined_rows bigint")
+
+
 def glob_matches(spark: SparkSession, feeds: list[OpenFeed]) -> DataFrame:
     """Per enabled feed, its matched files with their data line counts; a
     feed matching nothing gives one row with a null path."""

@@ -166,13 +166,14 @@ def headed_cells(cells: DataFrame) -> DataFrame:
 
 
 def sheet_table(cells: DataFrame, sheet_name: str | None = None, last_row: int | None = None,
-                last_column: str | None = None) -> DataFrame:
+                last_column: str | None = None, keep_stored: bool = False) -> DataFrame:
     """NAV rows of every sheet (or one named sheet, within a range):
     ``workbook_path, SHEET_NAME, row_no, NAV_DATE, AMT, FUND_CODE``.
 
     Columns are mapped by header name, so a sheet's columns may come in any
     order. Rows with at least one cell are data rows; sheets with only a
-    header give no rows.
+    header give no rows. With ``keep_stored``, the sheet's ``sheet_index`` and
+    the date as it is stored, ``stored_date``, follow.
     """
     if sheet_name is not None:
         cells = cells.filter(F.col("sheet_name") == sheet_name)
@@ -191,11 +192,12 @@ def sheet_table(cells: DataFrame, sheet_name: str | None = None, last_row: int |
         # aggregation hash-based (a max of strings would sort every cell).
         return F.get(F.collect_list(F.when(F.col("header") == name, F.struct("cell_type", "value"))), 0)
 
-    rows = (headed.groupBy("workbook_path", "sheet_name", "row")
+    rows = (headed.groupBy("workbook_path", "sheet_name", "sheet_index", "row")
             .agg(pick("NAV_DATE").alias("d"), pick("AMT").alias("a"), pick("FUND_CODE").alias("f")))
     return rows.select("workbook_path", F.col("sheet_name").alias("SHEET_NAME"), F.col("row").alias("row_no"),
                        nav_date(F.col("d.cell_type"), F.col("d.value")).alias("NAV_DATE"),
-                       F.col("a.value").alias("AMT"), F.col("f.value").alias("FUND_CODE"))
+                       F.col("a.value").alias("AMT"), F.col("f.value").alias("FUND_CODE"),
+                       *(["sheet_index", F.col("d.value").alias("stored_date")] if keep_stored else []))
 
 
 def amount_cells(cells: DataFrame, header: str = "AMT") -> DataFrame:
