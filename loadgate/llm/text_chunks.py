@@ -32,9 +32,10 @@ _COARSE_WORDS = re.compile(f"[^{WHITE}]+").findall
 
 def split_words(text: str, whole: tuple[str, ...] = ()) -> list[str]:
     """Chunks without their white space, for tokenizers that drop it and
-    compose accents first. Where composing changes the text, a chunk lasts
-    until the next white space."""
-    if "_" in text or not is_normalized("NFC", text) or any(string in text for string in whole):
+    compose accents and lower-case first. Where that could join chunks, they
+    last until the next white space: in texts that composing changes, and with
+    a dotted capital I, which turns into a letter and a mark."""
+    if "_" in text or "\u0130" in text or not is_normalized("NFC", text) or any(string in text for string in whole):
         return _COARSE_WORDS(text)
     return _WORDS(text)
 

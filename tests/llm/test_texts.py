@@ -14,7 +14,7 @@ from loadgate.llm import byte_bpe, fingerprints, host_quality, language_id, pack
 
 #: Made-up odd texts: white space of all kinds, symbols, special strings, long runs.
 ODD = [None, "", " ", "a", " \n \t x  y\x1c\x85z\xa0 　w", "don't we're _a_b_", "<|endoftext|> a<|endoftext|>b", "é äb \U0001f600",
-       "a" * 3000, "é漢字1２٣" * 50, "the " * 2000, "\0\x01", "A man,a plan.\nA canal!"]
+       "a" * 3000, "é漢字1２٣" * 50, "the " * 2000, "\0\x01", "A man,a plan.\nA canal!", "\u0130's a\u0130'll \u0130-x"]
 ROWS = list(enumerate(ODD)) + [(100 + i, "".join(random.Random(i).choices("ab cdé \n,.'1", k=300))) for i in range(40)]
 
 
