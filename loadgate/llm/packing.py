@@ -56,14 +56,15 @@ def word_ids(tokenizer_file: str, remembered: int = REMEMBERED) -> tuple[ChunkCa
     return ChunkCache(encode, remembered), whole
 
 
-def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, remembered: int = REMEMBERED) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, remembered: int = REMEMBERED, release: bool = False) -> DataFrame:
     """Documents as runs of at most ``capacity`` tokens.
 
     Each document is its tokens and a separator; a longer one is cut, and
     its last piece may be shorter. Returns ``doc_id``, ``piece`` (from 0),
     ``start``, ``length`` and ``ids_crc32`` (of the ids as little-endian
     unsigned 32-bit integers). A null text counts as empty: one separator.
-    A worker remembers the ids of so many distinct words.
+    A worker remembers the ids of so many distinct words, for its next tasks
+    too unless it is to ``release`` them and the tokenizer after each.
     """
     separator = np.array([SEPARATOR], dtype="<u4").tobytes()
 
@@ -91,6 +92,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQU
                 close(current, parts)
                 row, piece, start, length, crc = (pa.array(column) for column in zip(*rows, strict=True))
                 yield pa.RecordBatch.from_arrays([doc_ids.take(row), piece.cast("int32"), start, length, crc], ["doc_id", "piece", "start", "length", "ids_crc32"])
+        if release:
+            word_ids.cache_clear()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
@@ -211,12 +214,13 @@ def pack(items: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     return full.union(placed.select(F.col("id").alias("item"), "sequence_id"))
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, remembered: int = REMEMBERED) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, remembered: int = REMEMBERED, release: bool = False) -> DataFrame:
     """Tokenize documents (``doc_id``, ``text``) and pack them: the columns of
     ``token_pieces`` with ``sequence_id`` and ``offset``. Pieces of a sequence
-    follow each other from offset 0 without a gap."""
+    follow each other from offset 0 without a gap. Where workers also run other
+    jobs, ``release`` frees the tokenizer's memory after each task."""
     spark, path = documents.sparkSession, scratch_path(documents.sparkSession, "pieces")
-    token_pieces(documents, tokenizer_file, capacity, remembered).withColumn("item", F.monotonically_increasing_id()).write.parquet(path)
+    token_pieces(documents, tokenizer_file, capacity, remembered, release).withColumn("item", F.monotonically_increasing_id()).write.parquet(path)
     pieces = spark.read.parquet(path)
     before = Window.partitionBy("sequence_id").orderBy("item").rowsBetween(Window.unboundedPreceding, -1)
     return (pieces.join(pack(pieces.select("item", "length"), capacity), "item")
