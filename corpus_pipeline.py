@@ -35,10 +35,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     the column ``lang``; null texts and texts without letters go, and so do
     texts much less likely in the best of these languages than its own are."""
     model = language_id.fit(docs)
-    found = (_apart(docs).withColumn("found", language_id.predict(spark, "row.text", *model))
-             .where((F.col("found.lang") != language_id.UNDETERMINED) & (F.col("found.score") >= MIN_LANGUAGE_SCORE))
-             .withColumn("likelihood", language_id.likelihood(spark, "row.text", *model)))
-    return found.where(~language_id.is_unlike(F.col("likelihood"), language_id.usual_likelihoods(spark, docs))).select("row.*")
+    usual = language_id.usual_likelihoods(spark, docs)
+    # One condition, so that the same Python workers find the language and the likelihood.
+    known = ((F.col("found.lang") != language_id.UNDETERMINED) & (F.col("found.score") >= MIN_LANGUAGE_SCORE)
+             & ~language_id.is_unlike(F.col("likelihood"), usual))
+    return _apart(docs).withColumns({"found": language_id.predict(spark, "row.text", *model),
+                                     "likelihood": language_id.likelihood(spark, "row.text", *model)}).where(known).select("row.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

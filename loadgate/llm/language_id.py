@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 #: Hash buckets of n-grams, and the lengths of n-grams in characters.
 BUCKETS_LOG2 = 16
 ORDERS = (1, 2, 3)
-#: Documents per language that the model is fitted on, at most about.
-TRAINING_DOCUMENTS = 3000
 #: How far below the range of its language a text is clearly not in it, in nats per n-gram.
 MARGIN = 1.0
 #: N-grams at which a text's mean log-probability counts for about 70 %: that of short texts varies.
@@ -29,7 +27,7 @@ SHORT_GRAMS = 300
 UNDETERMINED = "und"
 
 _MULTIPLIERS = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA77), np.uint32(0xC2B2AE3D))
-_BLOCK_CHARS = 1_000_000
+_BLOCK_CHARS = 250_000
 _OVERLAP = max(ORDERS) - 1
 
 
@@ -73,25 +71,15 @@ def _hash_block(rows: list[int], pieces: list[str]) -> tuple[np.ndarray, np.ndar
     return np.array(rows), starts, buckets
 
 
-def _sample(labelled: DataFrame, documents: int) -> tuple[dict[str, int], DataFrame]:
-    """Labelled documents by language, and about so many of each language."""
-    labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    sizes = {row.lang: row.n for row in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not sizes:
-        return sizes, labelled
-    share = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(documents / n)) for lang, n in sizes.items()])
-    return sizes, labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
-
-
-def fit(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> tuple[list[str], np.ndarray]:
-    """Languages and their log-probability matrix, from ``doc_id``, ``text``
-    and ``lang`` of labelled documents.
+def fit(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
+    """Languages and their log-probability matrix, from ``text`` and ``lang``
+    of all labelled documents.
 
     The last row of the matrix is the log prior. Rows without text or lang
-    are left out. A language with more than ``training_documents`` documents
-    is represented by about that many, chosen by a hash of their id.
+    are left out.
     """
-    sizes, chosen = _sample(labelled, training_documents)
+    labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
+    sizes = {row.lang: row.n for row in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return [], np.zeros((2**BUCKETS_LOG2 + 1, 0), dtype=np.float32)
@@ -101,14 +89,16 @@ def fit(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> tu
         for batch in batches:
             langs = batch.column("lang").to_pylist()
             for rows, starts, buckets in gram_blocks(batch.column("text")):
+                own: dict[str, list[np.ndarray]] = {}
                 for row, start, end in zip(rows, starts[::2], starts[1::2], strict=True):
-                    own = counts.setdefault(langs[row], np.zeros(2**BUCKETS_LOG2, dtype=np.int64))
-                    own += np.bincount(buckets[:, start:end].ravel(), minlength=len(own))
-        for lang, own in counts.items():
-            used = np.flatnonzero(own)
-            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(used), "bucket": used.astype(np.int32), "n": own[used]})
-
-    totals = (chosen.mapInArrow(count, "lang string, bucket int, n long")
+                    own.setdefault(langs[row], []).append(buckets[:, start:end].ravel())
+                for lang, grams in own.items():
+                    counts[lang] = counts.get(lang, 0) + np.bincount(np.concatenate(grams), minlength=2**BUCKETS_LOG2)
+        for lang, found in counts.items():
+            used = np.flatnonzero(found)
+            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(used), "bucket": used.astype(np.int32), "n": found[used]})
+
+    totals = (labelled.mapInArrow(count, "lang string, bucket int, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())
     matrix = np.full((2**BUCKETS_LOG2 + 1, len(languages)), 0.5)
     column = pc.index_in(totals.column("lang"), pa.array(languages)).to_numpy()
@@ -178,27 +168,37 @@ def likelihood(spark: SparkSession, text: Column | str, languages: list[str], ma
 def usual_likelihoods(spark: SparkSession, labelled: DataFrame) -> dict[str, tuple[float, float]]:
     """For each language the median of its documents' mean log-probabilities,
     and how far below it all but a hundredth of them stay, short ones
-    counting less. Measured on held-out documents, under a model of the
+    counting less. Measured on all held-out documents, under a model of the
     others; languages without either are left out."""
     model = fit(labelled.where(~held_out()))
-    _, chosen = _sample(labelled.where(held_out()), TRAINING_DOCUMENTS)
-    rows = chosen.select("lang", likelihood(spark, "text", *model).alias("found")).where("lang = found.lang").select("found.*").toArrow()
-    langs, means, grams = (rows.column(c).to_numpy() for c in ("lang", "mean", "grams"))
+    found = labelled.where(held_out()).where("text is not null").select("lang", likelihood(spark, "text", *model).alias("found")).where("lang = found.lang")
+    # Counted by hundredths, so that what is gathered doesn't grow with the documents.
+    counts = found.groupBy("lang", F.round("found.mean", 2).alias("mean"), F.round(_weight(F.col("found.grams")), 2).alias("weight")).agg(F.count("*").alias("n")).toArrow()
+    langs, means, weights, n = (counts.column(c).to_numpy() for c in ("lang", "mean", "weight", "n"))
     usual = {}
     for lang in set(langs):
         own = langs == lang
-        median = float(np.median(means[own]))
-        usual[lang] = median, float(np.quantile((median - means[own]) * np.sqrt(grams[own] / (grams[own] + SHORT_GRAMS)), 0.99))
+        median = _quantile(means[own], n[own], 0.5)
+        usual[lang] = median, _quantile((median - means[own]) * weights[own], n[own], 0.99)
     return usual
 
 
+def _weight(grams: Column) -> Column:
+    """How much the mean log-probability of so many n-grams counts, up to 1."""
+    return F.sqrt(grams / (grams + SHORT_GRAMS))
+
+
+def _quantile(values: np.ndarray, counts: np.ndarray, share: float) -> float:
+    """The smallest value that so large a share of all does not exceed."""
+    return float(np.quantile(values, share, weights=counts, method="inverted_cdf"))
+
+
 def is_unlike(found: Column, usual: dict[str, tuple[float, float]]) -> Column:
     """Whether a text with the ``likelihood`` ``found`` lies clearly below the
     range of its likeliest language; false if that range is unknown."""
     below = F.lit(False)
     for name, (median, reach) in usual.items():
-        short = F.sqrt(found["grams"] / (found["grams"] + SHORT_GRAMS))
-        below = F.when(found["lang"] == name, (F.lit(median) - found["mean"]) * short > reach + MARGIN).otherwise(below)
+        below = F.when(found["lang"] == name, (F.lit(median) - found["mean"]) * _weight(found["grams"]) > reach + MARGIN).otherwise(below)
     return F.coalesce(below, F.lit(False))
 
 

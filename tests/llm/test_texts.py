@@ -91,6 +91,25 @@ def test_language_held_out(spark, documents):
     assert language_id.fit(labelled.where("false"))[0] == []
 
 
+def test_language_model_counts_every_document(spark):
+    rows = spark.range(7000).selectExpr("id as doc_id", "'a' as text", "'x' as lang")
+    _, matrix = language_id.fit(rows)
+    buckets = 2**language_id.BUCKETS_LOG2
+    # Each text is one n-gram of each order.
+    assert np.allclose(np.sort(matrix[:-1, 0])[-3:], np.log(7000.5 / (3 * 7000 + buckets / 2)), atol=1e-4)
+
+
+def test_usual_likelihoods_cover_every_held_out_document(spark):
+    # Of the held-out texts, one in fifty is made up of letters that no other has.
+    rows = spark.range(30000).selectExpr("id as doc_id", "if(crc32(cast(cast(id as string) as binary)) % 5 = 0 and id % 50 = 0, 'qqqq', 'aaaa') as text", "'x' as lang")
+    model = language_id.fit(rows.where(~language_id.held_out()))
+    found = rows.where(language_id.held_out()).select(language_id.likelihood(spark, "text", *model).alias("found")).select("found.*").toPandas()
+    median, reach = language_id.usual_likelihoods(spark, rows)["x"]
+    weight = np.sqrt(found["grams"] / (found["grams"] + language_id.SHORT_GRAMS))
+    assert abs(median - found["mean"].median()) < 0.01
+    assert abs(reach - ((median - found["mean"]) * weight).quantile(0.99)) < 0.1
+
+
 def test_quality_measures(documents):
     rows = [*ROWS, (500, "one two three one two three four\n\nline\n line\nline\n"), (501, "a b a b a b")]
     for row in host_quality.measure(documents(rows), ("doc_id", "text")).collect():
