@@ -24,6 +24,8 @@ OPPOSITE = 6
 #: Summed bucket difference at which two digests count as having nothing in common.
 UNRELATED = 1.5 * BUCKETS
 _BLOCK_BYTES = 1_000_000
+#: Documents whose texts a worker holds as Python strings at once.
+_BLOCK_ROWS = 500
 
 
 def digest(text: bytes) -> str:
@@ -78,7 +80,10 @@ def edited_documents(documents: DataFrame, ranges: int) -> DataFrame:
     next document, by descending id; after the smallest id comes the largest.
 
     Returns ``doc_id``, ``n_chars``, ``edited`` (the changed text),
-    ``fingerprint`` and ``next_fingerprint``. A null text counts as empty,
+    ``fingerprint``, ``edited_fingerprint``, ``next_fingerprint``, and the
+    likeness of the first to the others, ``near_edited`` and ``near_next``.
+    All come from one pass, since further Python workers beside it would
+    each hold the texts again. A null text counts as empty,
     rows with equal ids follow each other by text, and rows without an id
     are left out, since they have no place in the order.
 
@@ -109,20 +114,25 @@ def edited_documents(documents: DataFrame, ranges: int) -> DataFrame:
               .select("at.part", "at.guest", "doc_id", "text", "fingerprint")
               .repartition(ranges, "part").sortWithinPartitions("part", "guest", F.desc("doc_id"), "text"))
 
+    schema = "doc_id long, n_chars long, edited string, fingerprint string, edited_fingerprint string, next_fingerprint string, near_edited double, near_next double"
+    names = [column.split()[0] for column in schema.split(", ")]
+
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
-        for batch in batches:
+        for batch in (whole.slice(start, _BLOCK_ROWS) for whole in batches for start in range(0, whole.num_rows, _BLOCK_ROWS)):
             found: list[tuple] = []
             for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if last and last[0] == row[0] and not last[1]:
                     _, _, doc_id, text, own = last
                     third = len(text) // 3
-                    found.append((doc_id, len(text), text[: len(text) - third] + row[3][:third], own, row[4]))
+                    edited = text[: len(text) - third] + row[3][:third]
+                    changed = digest(edited.encode("utf-8"))
+                    found.append((doc_id, len(text), edited, own, changed, row[4], likeness(own, changed), likeness(own, row[4])))
                 last = row
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], ["doc_id", "n_chars", "edited", "fingerprint", "next_fingerprint"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], names)
 
-    return placed.mapInArrow(edit, "doc_id long, n_chars long, edited string, fingerprint string, next_fingerprint string")
+    return placed.mapInArrow(edit, schema)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +146,5 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edited = edited_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), ranges)
-    return (edited.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "fingerprint",
-                          fingerprint("edited").alias("edited_fingerprint"), "next_fingerprint")
-            .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                    fingerprint_likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-                    fingerprint_likeness("fingerprint", "next_fingerprint").alias("near_next")))
+    return edited.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                         "fingerprint", "edited_fingerprint", "near_edited", "near_next")

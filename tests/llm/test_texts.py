@@ -75,6 +75,8 @@ def test_fingerprints(documents):
         row = found[doc_id]
         assert row.edited == text[: len(text) - third] + after[:third]
         assert row.fingerprint == fingerprints.digest(text.encode()) and row.next_fingerprint == fingerprints.digest(after.encode())
+        assert row.edited_fingerprint == row.again
+        assert (row.near_edited, row.near_next) == (fingerprints.likeness(row.fingerprint, row.again), fingerprints.likeness(row.fingerprint, row.next_fingerprint))
         assert fingerprints.likeness(row.fingerprint, row.fingerprint) == 1 and 0 <= fingerprints.likeness(row.fingerprint, row.again) <= 1
 
 
