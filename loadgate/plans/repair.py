@@ -45,9 +45,11 @@ def repair_load(spark: SparkSession, feed: FeedSpec, contract: Contract, landing
     if not feed.is_uniform or not contract.is_valid:
         raise ValueError(f"{feed.job_name} has no contract that fits all its files")
     staged, lines = stage_lines(spark, landing_root, feed.glob(landing_root))
-    bound = scratch_path(spark, "bound")
+    bound, resent = scratch_path(spark, "bound"), scratch_path(spark, "copies")
     try:
-        copies = resent_files(lines).select("file_path", F.lit(True).alias("is_copy"))
+        # Stored, since headers and lines both need it and files are compared line by line.
+        resent_files(lines).select("file_path", F.lit(True).alias("is_copy")).write.parquet(resent)
+        copies = spark.read.parquet(resent)
         first = join_small(lines, copies, "file_path", "left").filter("is_copy is null").drop("is_copy")
         rows = bound_rows(first, contract, feed.delimiter, formats)
         # Parsed once: the text of good lines is not kept.
@@ -57,5 +59,6 @@ def repair_load(spark: SparkSession, feed: FeedSpec, contract: Contract, landing
         publish(parsed.filter("error_details is null").drop("raw_line", "error_details"), output_root, feed.job_name)
     finally:
         remove_scratch(spark, bound)
+        remove_scratch(spark, resent)
         remove_scratch(spark, staged)
     return RepairedFeed(*[spark.read.parquet(output_path(root, feed.job_name)) for root in (output_root, quarantine_root)])

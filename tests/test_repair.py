@@ -12,7 +12,9 @@ from conftest import write_file
 from loadgate.operators.analytics import trial_balance
 from loadgate.operators.contracts import load_contracts
 from loadgate.operators.history import versions
+from loadgate.operators.line_reports import resent_files
 from loadgate.operators.profile import column_profile
+from loadgate.plans import repair
 from loadgate.plans.load import LoadOptions, batch_load, validated_load
 from loadgate.plans.option_trial import try_options
 from loadgate.plans.repair import repair_load
@@ -43,6 +45,22 @@ def test_repair_publishes_what_can_be_read(spark, workdir, contracts):
             ("/a/F_2.csv", 2, "x||2024-02-30|9", "Day unparseable"), ("/a/F_2.csv", 3, "x|1,23.4||", "Amt unparseable")]
 
 
+def test_repair_looks_for_resent_files_once(spark, workdir, contracts, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(repair, "resent_files", lambda lines: resent_files(lines).select("file_path").mapInArrow(counted, "file_path string"))
+    for name in ("F_1", "F_1_R1"):
+        write_file(f"{workdir}/in/a/{name}.csv", ["Acct|Amt|Day", "x|1.00|2024-01-02"])
+    done = repair_load(spark, FeedSpec("B", "JOB", "/a", "F", "csv", "|"), load_contracts(contracts)["F"], f"{workdir}/in", f"{workdir}/out", f"{workdir}/held")
+    assert [row.file_path for row in done.published.collect()] == ["/a/F_1.csv"]
+    assert seen.value == 1
+
+
 def test_two_directories_of_a_job_are_one_feed(spark, workdir, contracts):
     write_file(f"{workdir}/in/a/F_1.csv", ["Acct|Amt|Day", "x|1|2024-01-01", "y|2|2024-01-01"])
     write_file(f"{workdir}/in/b,c/F_1.csv", ["Acct|Amt|Day", "z|3|2024-01-01", "z|4|2024-01-01", "z|5|2024-01-01"])
