@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.functions.fields import drop_cr, header_names, split_fields
-from loadgate.functions.values import STANDARD, Formats, is_unparseable, parse_value
+from loadgate.functions.values import STANDARD, Formats, is_blank, parse_value
 from loadgate.operators.contracts import Contract
 from loadgate.session import join_small
 
@@ -44,10 +44,13 @@ def bound_rows(lines: DataFrame, contract: Contract, delimiter: str, formats: Fo
             .filter((F.col("line_no") > 1) & (F.col("raw_line") != "")))
     fields = join_small(data, layouts, "file_path").withColumn("fields", split_fields(F.col("raw_line"), delimiter))
     raw = {c.name: F.get("fields", F.get("places", F.lit(i))) for i, c in enumerate(contract.columns)}
-    unparseable = F.concat_ws("; ", *[F.when(is_unparseable(raw[c.name], c.spark_type, formats), F.lit(f"{c.name} unparseable"))
+    # Parsed in a step of its own, so that the check for errors doesn't parse again.
+    typed = {c.name: f"typed_{i}" for i, c in enumerate(contract.columns)}
+    parsed = fields.withColumns({typed[c.name]: parse_value(raw[c.name], c.spark_type, formats) for c in contract.columns})
+    unparseable = F.concat_ws("; ", *[F.when(~is_blank(raw[c.name]) & F.col(typed[c.name]).isNull(), F.lit(f"{c.name} unparseable"))
                                       for c in contract.columns if c.spark_type != "string"])
     error = (F.when(F.size("fields") != F.col("width"), F.format_string("field count %d, expected %d", F.size("fields"), "width"))
              .when(unparseable != "", unparseable))
-    return fields.select("file_path", "line_no", *[parse_value(raw[c.name], c.spark_type, formats).alias(c.name) for c in contract.columns],
+    return parsed.select("file_path", "line_no", *[F.col(typed[c.name]).alias(c.name) for c in contract.columns],
                          "raw_line", error.alias("error_details"))
 

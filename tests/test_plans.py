@@ -3,9 +3,11 @@ partially before shuffling."""
 
 
 from conftest import write_file
+from loadgate.functions.values import DECIMAL_PATTERN
+from loadgate.operators.binding import bound_rows
 from loadgate.operators.contracts import load_contracts
 from loadgate.operators.validate import file_profile
-from loadgate.sources.delimited import typed_feed
+from loadgate.sources.delimited import parser, typed_feed
 from loadgate.sources.landing import read_lines
 
 
@@ -34,7 +36,6 @@ def test_staged_scan_reads_only_needed_columns(spark, workdir):
 
 
 def test_profile_and_pivot_stay_hash_based(spark, workdir):
-    from loadgate.sources.delimited import parser
     from loadgate.sources.excel import sheet_table
     write_file(f"{workdir}/l/t/T_1.csv", ["A|B", "1|2024-01-01"])
     contract = load_contracts(spark.createDataFrame(
@@ -72,3 +73,14 @@ def _load_jobs(spark, workdir, n_cols, tag):
 def test_load_job_count_does_not_grow_with_columns(spark, workdir):
     narrow, wide = _load_jobs(spark, workdir, 3, "narrow"), _load_jobs(spark, workdir, 30, "wide")
     assert narrow > 0 and narrow == wide
+
+
+def test_paths_are_made_once_per_split_and_values_parsed_once(spark, workdir):
+    write_file(f"{workdir}/l/t/T_1.csv", ["A|B", "1.5|x"])
+    contract = load_contracts(spark.createDataFrame(
+        [("T", 0, "A", "Decimal(9,2)"), ("T", 1, "B", "Varchar(9)")],
+        "contract_name string, position int, column_name string, data_type string"))["T"]
+    lines = read_lines(spark, f"{workdir}/l", f"{workdir}/l/t/*.csv")
+    assert "regexp_replace" not in plan_text(lines)
+    assert plan_text(bound_rows(lines, contract, "|")).count(DECIMAL_PATTERN) == 1
+    assert plan_text(parser(contract, "|")(lines)).count(DECIMAL_PATTERN) == 1
