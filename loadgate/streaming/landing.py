@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadgate.operators.contracts import Contract
 from loadgate.operators.validate import checked_columns, file_profile, header_matches
-from loadgate.session import remove_scratch
+from loadgate.session import remove_scratch, scratch_path
 from loadgate.sources.delimited import parser, typed_feed, with_parsed
 from loadgate.sources.landing import FeedSpec, glob_escape, logical_path_text, stage_lines
 
@@ -52,21 +52,24 @@ def _process_batch(spark: SparkSession, contract: Contract, feed: FeedSpec, land
         uris = [r.uri for r in batch.distinct().collect()]
         staged, lines = stage_lines(spark, landing_root, [glob_escape(unquote(u)) for u in uris],
                                     parser(contract, feed.delimiter))
+        profiled = scratch_path(spark, "profile")
         try:
-            load(lines, batch_id)
+            # Stored, since the status and the reasons of files both come from it.
+            (file_profile(lines, contract, feed.delimiter).withColumn("passed", file_passes(contract, feed.delimiter))
+             .write.parquet(profiled))
+            load(lines, spark.read.parquet(profiled), batch_id)
         finally:
+            remove_scratch(spark, profiled)
             remove_scratch(spark, staged)
 
-    def load(lines: DataFrame, batch_id: int) -> None:
-        profile = file_profile(lines, contract, feed.delimiter).withColumn("passed", file_passes(contract, feed.delimiter))
+    def load(lines: DataFrame, profile: DataFrame, batch_id: int) -> None:
         status = profile.select(
             "file_path", F.col("data").alias("rows_read"),
             F.when(F.col("passed"), F.lit(PUBLISHED)).otherwise(F.lit(QUARANTINED)).alias("status"),
             F.when(F.col("passed"), F.col("data")).otherwise(F.lit(0)).cast("bigint").alias("rows_published"))
         status.write.mode("overwrite").parquet(f"{out_root}/status/batch_id={batch_id}")
-        status = spark.read.parquet(f"{out_root}/status/batch_id={batch_id}")
-        passed = status.filter(F.col("status") == PUBLISHED).select("file_path")
-        failed = status.filter(F.col("status") == QUARANTINED).select("file_path")
+        passed = profile.filter("passed").select("file_path")
+        failed = profile.filter(~F.col("passed")).select("file_path")
         (typed_feed(lines.join(F.broadcast(passed), "file_path"), contract, feed.delimiter)
          .write.mode("overwrite").parquet(f"{out_root}/published/batch_id={batch_id}"))
         quarantined = with_parsed(lines.join(F.broadcast(failed), "file_path"), contract, feed.delimiter)

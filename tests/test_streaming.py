@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from conftest import write_file
 from loadgate.operators.contracts import load_contracts
+from loadgate.operators.validate import file_profile
 from loadgate.sources.landing import FeedSpec
+from loadgate.streaming import landing
 from loadgate.streaming.landing import published_rows, start_landing_stream, stream_status
 
 
@@ -33,3 +35,25 @@ def test_stream_restart_no_repeats_no_gaps(spark, workdir):
     reasons = {r.file_path: r.reason for r in spark.read.parquet(f"{out}/quarantine_reasons").collect()}
     assert reasons["/in/T_2.csv"] == "ID: 0 blank, 1 unparseable"
     assert reasons["/in/T_4.csv"].startswith("header differs from the contract: ID|X")
+
+
+def test_stream_profiles_each_file_once(spark, workdir, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def profile(*args):
+        found = file_profile(*args)
+        return found.mapInArrow(counted, found.schema)
+
+    monkeypatch.setattr(landing, "file_profile", profile)
+    contract = load_contracts(spark.createDataFrame([("T", 0, "ID", "Int")], "contract_name string, position int, column_name string, data_type string"))["T"]
+    feed = FeedSpec("B", "TJOB", "/in", "T", "csv", "|")
+    write_file(f"{workdir}/land/in/T_1.csv", ["ID", "1"])
+    write_file(f"{workdir}/land/in/T_2.csv", ["ID", "x"])
+    start_landing_stream(spark, feed, contract, f"{workdir}/land", f"{workdir}/out", f"{workdir}/ckpt").awaitTermination()
+    assert sorted(row.status for row in stream_status(spark, f"{workdir}/out", feed, f"{workdir}/land").collect()) == ["Published", "Quarantined"]
+    assert seen.value == 2
