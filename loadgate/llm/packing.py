@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress, pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from loadgate.llm.text_chunks import REMEMBERED, ChunkCache, balanced_batches, split_words
+from loadgate.llm.text_chunks import REMEMBERED, ChunkCache, balanced_arrays, split_words
 from loadgate.session import scratch_path
 
 #: Tokens in a sequence, and the token after each document.
@@ -48,10 +50,17 @@ def word_ids(tokenizer_file: str, remembered: int = REMEMBERED) -> tuple[ChunkCa
     tokenizer.no_padding()
     whole = tuple(token.content for token in tokenizer.get_added_tokens_decoder().values())
 
+    # ASCII letters need no more than lower case before the model gets them.
+    plain = Tokenizer(tokenizer.model)
+
     def encode(words: list[str]) -> Iterator[bytes]:
         for start in range(0, len(words), _ENCODED):
-            for found in tokenizer.encode_batch_fast(words[start : start + _ENCODED], add_special_tokens=False):
-                yield np.array(found.ids, dtype="<u4").tobytes()
+            own = words[start : start + _ENCODED]
+            simple = [word.isascii() and word.isalpha() for word in own]
+            lower = iter(plain.encode_batch_fast([word.lower() for word in compress(own, simple)], add_special_tokens=False))
+            other = iter(tokenizer.encode_batch_fast([word for word, is_simple in zip(own, simple, strict=True) if not is_simple], add_special_tokens=False))
+            for is_simple in simple:
+                yield array("I", next(lower if is_simple else other).ids).tobytes()
 
     return ChunkCache(encode, remembered), whole
 
@@ -74,20 +83,24 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQU
             doc_ids, rows = batch.column("doc_id"), []
             current, parts = 0, []
 
-            def close(row: int, parts: list[bytes]) -> None:
+            def close(row: int, parts: list[memoryview]) -> None:
                 ids = b"".join([*parts, separator])
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[start : start + 4 * capacity]
                     rows.append((row, piece, start // 4, len(own) // 4, zlib.crc32(own)))
 
-            for group in balanced_batches(batch.column("text")):
-                words = [split_words(text, whole) for _, text in group]
-                known = cache.values(words)
-                for (row, _), own in zip(group, words, strict=True):
+            for first, texts in balanced_arrays(batch.column("text")):
+                words, places = split_words(texts, whole)
+                distinct = words.dictionary.to_pylist()
+                known = cache.values([distinct])
+                # Arrow lays the ids of all words one after another.
+                _, ends, ids = pa.array([known[word] for word in distinct], pa.large_binary()).take(words.indices).buffers()
+                ends, ids = np.frombuffer(ends, dtype=np.int64)[places].tolist(), memoryview(ids or b"")
+                for row, (start, end) in enumerate(pairwise(ends), first):
                     if row != current:
                         close(current, parts)
                         current, parts = row, []
-                    parts.append(b"".join(map(known.__getitem__, own)))
+                    parts.append(ids[start:end])
             if batch.num_rows:
                 close(current, parts)
                 row, piece, start, length, crc = (pa.array(column) for column in zip(*rows, strict=True))

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +25,37 @@ _WORD_END = re.compile(f"[^{WHITE}](?=[{WHITE}])")
 #: Characters of text handled at once, and chunks remembered by a worker.
 BATCH_CHARS = 3_000_000
 REMEMBERED = 600_000
-_WORDS = re.compile(f"[^{WHITE}\\w]*\\w+|[^{WHITE}\\w]+").findall
-_COARSE_WORDS = re.compile(f"[^{WHITE}]+").findall
+#: Kinds of bytes: ASCII white space, letters and digits, symbols; the rest belongs to other characters.
+_SPACE, _LETTER, _SYMBOL, _OTHER = range(4)
+_KINDS = np.array([_SPACE if b in b"\t\n\v\f\r " else _OTHER if b > 127 else _LETTER if chr(b).isalnum() else _SYMBOL for b in range(256)], dtype=np.uint8)
 
 
-def split_words(text: str, whole: tuple[str, ...] = ()) -> list[str]:
-    """Chunks without their white space, for tokenizers that drop it and
-    compose accents and lower-case first. Where that could join chunks, they
-    last until the next white space: in texts that composing changes, and with
-    a dotted capital I, which turns into a letter and a mark."""
-    if "_" in text or "\u0130" in text or not is_normalized("NFC", text) or any(string in text for string in whole):
-        return _COARSE_WORDS(text)
-    return _WORDS(text)
+def split_words(texts: pa.Array, whole: tuple[str, ...] = ()) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Chunks of all texts without their white space, for tokenizers that drop
+    it and compose accents and lower-case first, and the place where those of
+    each text begin (and the last one's end).
+
+    Chunks end before ASCII white space, and where a symbol follows a letter
+    or digit, both ASCII: neither accents nor lower case reach across. In
+    texts with one of the strings ``whole`` they end before white space only.
+    """
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    _, places, data = texts.buffers()
+    places = np.frombuffer(places, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    kinds = _KINDS[(raw := np.frombuffer(data or b"", dtype=np.uint8)[places[0] : places[-1]])]
+    places = places - places[0]
+    inside = kinds != _SPACE
+    begins = inside.copy()
+    begins[1:] &= (kinds[:-1] == _SPACE) | ((kinds[:-1] == _LETTER) & (kinds[1:] == _SYMBOL))
+    for string in whole:
+        for row in np.flatnonzero(pc.match_substring(texts, string)):
+            own = slice(places[row] + 1, places[row + 1])
+            begins[own] = inside[own] & ~inside[places[row] : places[row + 1] - 1]
+    first = places[:-1][places[:-1] < places[1:]]
+    begins[first] = inside[first]
+    ends = np.append(np.flatnonzero(begins[inside]), np.count_nonzero(inside))
+    words = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(raw[inside]))
+    return words.dictionary_encode(), np.searchsorted(np.flatnonzero(begins), places)
 
 
 def split_chunks(text: str, whole: tuple[str, ...] = ()) -> list[str]:
@@ -59,22 +77,28 @@ def safe_pieces(text: str, limit: int = BATCH_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def balanced_batches(texts: pa.Array, limit: int = BATCH_CHARS) -> Iterator[list[tuple[int, str]]]:
-    """(row, piece) lists of about ``limit`` bytes each; null is empty."""
+def balanced_arrays(texts: pa.Array, limit: int = BATCH_CHARS) -> Iterator[tuple[int, pa.Array]]:
+    """Texts of about ``limit`` bytes together, with the row of the first. A
+    longer text comes in pieces, each by itself."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
-        rows = texts.slice(start, stop - start).to_pylist()
         if stop == start + 1:
-            for piece in safe_pieces(rows[0] or "", limit):
-                yield [(start, piece)]
+            for piece in safe_pieces(texts[start].as_py() or "", limit):
+                yield start, pa.array([piece])
         else:
-            yield [(start + i, text or "") for i, text in enumerate(rows)]
+            yield start, texts.slice(start, stop - start)
         start = stop
 
 
+def balanced_batches(texts: pa.Array, limit: int = BATCH_CHARS) -> Iterator[list[tuple[int, str]]]:
+    """(row, piece) lists of about ``limit`` bytes each; null is empty."""
+    for start, rows in balanced_arrays(texts, limit):
+        yield [(start + i, text or "") for i, text in enumerate(rows.to_pylist())]
+
+
 class ChunkCache:
     """Remembers what ``compute`` returned for each distinct chunk.
 

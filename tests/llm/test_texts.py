@@ -7,10 +7,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from document_fixtures import documents, tokenizers
 from pyspark.sql import functions as F
 
 from loadgate.llm import byte_bpe, fingerprints, host_quality, language_id, packing, pii, token_counts
+from loadgate.llm.text_chunks import split_words
 
 #: Made-up odd texts: white space of all kinds, symbols, special strings, long runs.
 ODD = [None, "", " ", "a", " \n \t x  y\x1c\x85z\xa0 　w", "don't we're _a_b_", "<|endoftext|> a<|endoftext|>b", "é äb \U0001f600",
@@ -59,6 +61,14 @@ def test_packing(documents, tokenizers):
     assert len(sequences) <= 1.05 * sum(length for _, length, _ in expected.values()) / capacity + 1
 
 
+def test_words_of_several_texts_share_one_dictionary():
+    texts = pa.array(["left out", "one, the_end. e\u0301!", None, " ", "one.two <|x|>one."])[1:]
+    words, places = split_words(texts, ("<|x|>",))
+    assert words.to_pylist() == ["one", ",", "the", "_end", ".", "e\u0301!", "one.two", "<|x|>one."]
+    assert places.tolist() == [0, 6, 6, 6, 8]
+    assert len(split_words(pa.array(["a b, a", "b a"]))[0].dictionary) == 3
+
+
 def test_many_small_items_of_one_size(spark):
     items = spark.range(5000).select(F.col("id").alias("item"), F.lit(10).cast("long").alias("length"))
     sequences = Counter(row.sequence_id for row in packing.pack(items, 100).collect())
