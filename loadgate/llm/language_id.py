@@ -29,6 +29,8 @@ UNDETERMINED = "und"
 _MULTIPLIERS = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA77), np.uint32(0xC2B2AE3D))
 _BLOCK_CHARS = 250_000
 _OVERLAP = max(ORDERS) - 1
+#: Texts of which a worker holds only the letters at once: a copy for each batch would take much memory.
+_CLEANED_ROWS = 500
 
 
 def gram_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -153,16 +155,22 @@ def likelihood(spark: SparkSession, text: Column | str, languages: list[str], ma
     def measure(texts: pa.Array) -> pa.Array:
         names, log_p = shared.value
         sums, sizes = np.zeros((len(texts), max(1, len(names)))), np.zeros(len(texts), dtype=np.int64)
-        for rows, starts, buckets in gram_blocks(texts if names else texts[:0]):
-            for row, start, end in zip(rows, starts[::2], starts[1::2], strict=True):
-                sums[row] += log_p[buckets[:, start:end]].sum(axis=(0, 1), dtype=np.float64)
-                sizes[row] += buckets[:, start:end].size
+        for first in range(0, len(texts) if names else 0, _CLEANED_ROWS):
+            for rows, starts, buckets in gram_blocks(_letters(texts.slice(first, _CLEANED_ROWS))):
+                for row, start, end in zip(rows + first, starts[::2], starts[1::2], strict=True):
+                    sums[row] += log_p[buckets[:, start:end]].sum(axis=(0, 1), dtype=np.float64)
+                    sizes[row] += buckets[:, start:end].size
         lang = np.array(names or [None], dtype=object)[sums.argmax(axis=1)]
         return pa.StructArray.from_arrays([pa.array(lang, pa.string(), mask=sizes == 0), pa.array(sums.max(axis=1) / np.maximum(sizes, 1), mask=sizes == 0), pa.array(sizes)],
                                           ["lang", "mean", "grams"])
 
-    # Letters after a digit belong to a number or key, not to a word.
-    return measure(F.regexp_replace(F.regexp_replace(text, r"\p{N}[\p{L}\p{M}\p{N}]*", " "), r"[^\p{L}\p{M}]+", " "))
+    return measure(text)
+
+
+def _letters(texts: pa.Array) -> pa.Array:
+    """Texts with one space for whatever stands between letters. Letters after
+    a digit belong to a number or key, not to a word."""
+    return pc.replace_substring_regex(pc.replace_substring_regex(texts, r"\p{N}[\p{L}\p{M}\p{N}]*", " "), r"[^\p{L}\p{M}]+", " ")
 
 
 def usual_likelihoods(spark: SparkSession, labelled: DataFrame) -> dict[str, tuple[float, float]]:

@@ -1,6 +1,7 @@
 """Stages from raw documents to training sequences."""
 
 import random
+import re
 
 from document_fixtures import documents
 
@@ -20,6 +21,12 @@ def test_language_stage_drops_texts_in_no_learned_language(spark):
     assert {row.doc_id for row in kept.collect()} == {row[0] for row in labelled} | {2000, 2001}
 
 
+def test_language_stage_hands_each_text_to_python_once(spark, capsys):
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([("the house of water", "en"), ("la casa del agua", "es")] * 10)]
+    corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").explain()
+    assert re.search(r"\[classify\((text#\d+)\)#\d+, measure\(\1\)", capsys.readouterr().out)
+
+
 def test_rows_that_repeat_exactly_are_kept_once(spark, documents):
     table = documents([(1, "one two three four five six"), (1, "one two three four five six"), (2, "one two three four five six"), (3, "quite another text than the first")])
     assert sorted(row.doc_id for row in corpus_pipeline.keep_one_of_near_duplicates(spark, table, "").collect()) == [1, 3]
