@@ -23,6 +23,15 @@ SHINGLE_WORDS = 5
 #: Words whose tokens a worker remembers: fewer than when packing is all that
 #: it does, since workers also hold memory of earlier stages.
 REMEMBERED_WORDS = 200_000
+#: Rows handed to a Python worker at once, since Spark and the worker each hold their whole texts.
+BATCH_ROWS = 2_000
+
+
+def _few_at_once(spark: SparkSession) -> None:
+    """Have the session hand at most ``BATCH_ROWS`` rows to a Python worker at once."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:  # without a limit it is 0 or less
+        spark.conf.set(setting, str(BATCH_ROWS))
 
 
 def _apart(docs: DataFrame) -> DataFrame:
@@ -34,6 +43,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Keep documents whose text is recognisably in one of the languages of
     the column ``lang``; null texts and texts without letters go, and so do
     texts much less likely in the best of these languages than its own are."""
+    _few_at_once(spark)
     model = language_id.fit(docs)
     usual = language_id.usual_likelihoods(spark, docs)
     # One condition, so that the same Python workers find the language and the likelihood.
@@ -46,6 +56,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take lines out that an earlier line repeats. Documents of which
     nothing is left go, since other documents hold all their lines."""
+    _few_at_once(spark)
     left = line_dedup.without_lines(docs, line_dedup.repeated_lines(docs))
     return left.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
@@ -53,6 +64,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group,
     and one of the rows that share both id and text."""
+    _few_at_once(spark)
     groups = minhash.near_duplicates(docs, SHINGLE_WORDS)
     return docs.dropDuplicates(["doc_id", "text"]).join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
@@ -67,6 +79,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place all documents in sequences of equal length for training."""
+    _few_at_once(spark)
     return packing.pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", remembered=REMEMBERED_WORDS, release=True)
 
 

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadgate.llm.worker_memory import release_memory, releasing
+
 #: Hash buckets of n-grams, and the lengths of n-grams in characters.
 BUCKETS_LOG2 = 16
 ORDERS = (1, 2, 3)
@@ -86,6 +88,7 @@ def fit(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     if not languages:
         return [], np.zeros((2**BUCKETS_LOG2 + 1, 0), dtype=np.float32)
 
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
@@ -136,6 +139,7 @@ def predict(spark: SparkSession, text: Column | str, languages: list[str], matri
         score = 1 / np.exp(totals - totals[np.arange(n), best][:, None]).sum(axis=1)
         unknown = ~pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
         lang = np.where(unknown, UNDETERMINED, np.array(names, dtype=object)[best])
+        release_memory()
         return pa.StructArray.from_arrays([pa.array(lang, type=pa.string()), pa.array(np.where(unknown, 0.0, score))], ["lang", "score"])
 
     return classify(text)
@@ -161,6 +165,7 @@ def likelihood(spark: SparkSession, text: Column | str, languages: list[str], ma
                     sums[row] += log_p[buckets[:, start:end]].sum(axis=(0, 1), dtype=np.float64)
                     sizes[row] += buckets[:, start:end].size
         lang = np.array(names or [None], dtype=object)[sums.argmax(axis=1)]
+        release_memory()
         return pa.StructArray.from_arrays([pa.array(lang, pa.string(), mask=sizes == 0), pa.array(sums.max(axis=1) / np.maximum(sizes, 1), mask=sizes == 0), pa.array(sizes)],
                                           ["lang", "mean", "grams"])
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.llm.word_hashes import RunHashes, hash_words, mixed
+from loadgate.llm.worker_memory import releasing
 from loadgate.session import scratch_path
 
 #: Lines with fewer words repeat equal lines only: one word makes up too much of them.
@@ -72,6 +73,7 @@ def line_keys(documents: DataFrame) -> DataFrame:
     one word less would have them; null in lines of fewer than ``MIN_WORDS``
     words."""
 
+    @releasing
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in _whole_texts(batch.column("text")):
@@ -93,6 +95,7 @@ def line_keys(documents: DataFrame) -> DataFrame:
 def _variants(lines: DataFrame) -> DataFrame:
     """``line``, ``place``, and a row per ``key`` of it and its variants."""
 
+    @releasing
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -152,6 +155,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     wanted = (halves.join(shared, "half", "left_semi").select("line", "place").distinct()
               .groupBy("place.doc_id").agg(F.collect_list(F.struct("place.line_no", "line")).alias("wanted")))
 
+    @releasing
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text, own in zip(*(batch.column(c) for c in ("doc_id", "text", "wanted")), strict=True):

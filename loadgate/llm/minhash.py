@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from loadgate.llm.components import connected_components
 from loadgate.llm.word_hashes import hash_words, mixed
+from loadgate.llm.worker_memory import releasing
 from loadgate.session import scratch_path
 
 #: Permutations, and values in a band. Two sets with a similarity of 0.8
@@ -71,6 +72,7 @@ def signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets only) and
     ``bands`` (null for a document without words)."""
 
+    @releasing
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, bands = [], [], []
@@ -123,6 +125,7 @@ def _linked_blocks(outside: DataFrame, everyone: DataFrame, min_percent: int) ->
     """Links ``a``, ``b`` between documents of different components in the
     blocks of a bucket, one for each document and other component."""
 
+    @releasing
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = [np.zeros((0, 2), dtype=np.int64)]
@@ -160,6 +163,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, mi
                .where("first.doc_id != last.doc_id").select("band", F.col("first.doc_id").alias("first")))
     members = stored("buckets", banded.join(buckets, "band"))
 
+    @releasing
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = pa.array([shingle_set(text.as_py(), shingle_words).view(np.int64) for text in batch.column("text")], pa.list_(pa.int64()))

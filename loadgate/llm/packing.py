@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from loadgate.llm.text_chunks import REMEMBERED, ChunkCache, balanced_arrays, split_words
+from loadgate.llm.text_chunks import BATCH_CHARS, REMEMBERED, ChunkCache, balanced_arrays, split_words
+from loadgate.llm.worker_memory import release_memory, releasing
 from loadgate.session import scratch_path
 
 #: Tokens in a sequence, and the token after each document.
@@ -34,14 +35,18 @@ SEPARATOR = 0
 #: Parts into which rows of one size are split for ranking.
 SALTS = 16
 _ITEM, _GAP, _PLACED = 0, 1, 2
-#: Words that the tokenizer gets at once, since what it returns takes much more memory than their ids.
-_ENCODED = 32_768
+#: Bytes of text that a worker splits at once, and words that the tokenizer gets at once,
+#: since what it returns takes much more memory than their ids.
+_AT_ONCE = BATCH_CHARS, 32_768
+#: The same where workers release memory.
+_LESS_AT_ONCE = 1_000_000, 4_096
 
 
 @lru_cache(maxsize=1)
-def word_ids(tokenizer_file: str, remembered: int = REMEMBERED) -> tuple[ChunkCache, tuple[str, ...]]:
+def word_ids(tokenizer_file: str, remembered: int = REMEMBERED, encoded: int = _AT_ONCE[1]) -> tuple[ChunkCache, tuple[str, ...]]:
     """This worker's memory of the token ids of so many words, as bytes of
-    32-bit integers, and the strings that the tokenizer takes whole."""
+    32-bit integers, and the strings that the tokenizer takes whole. So many
+    words are ``encoded`` at once."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -54,8 +59,8 @@ def word_ids(tokenizer_file: str, remembered: int = REMEMBERED) -> tuple[ChunkCa
     plain = Tokenizer(tokenizer.model)
 
     def encode(words: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(words), _ENCODED):
-            own = words[start : start + _ENCODED]
+        for start in range(0, len(words), encoded):
+            own = words[start : start + encoded]
             simple = [word.isascii() and word.isalpha() for word in own]
             lower = iter(plain.encode_batch_fast([word.lower() for word in compress(own, simple)], add_special_tokens=False))
             other = iter(tokenizer.encode_batch_fast([word for word, is_simple in zip(own, simple, strict=True) if not is_simple], add_special_tokens=False))
@@ -73,12 +78,14 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQU
     ``start``, ``length`` and ``ids_crc32`` (of the ids as little-endian
     unsigned 32-bit integers). A null text counts as empty: one separator.
     A worker remembers the ids of so many distinct words, for its next tasks
-    too unless it is to ``release`` them and the tokenizer after each.
+    too unless it is to ``release`` them and the tokenizer after each. Then it
+    also handles less text at once.
     """
+    limit, encoded = _LESS_AT_ONCE if release else _AT_ONCE
     separator = np.array([SEPARATOR], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, whole = word_ids(tokenizer_file, remembered)
+        cache, whole = word_ids(tokenizer_file, remembered, encoded)
         for batch in batches:
             doc_ids, rows = batch.column("doc_id"), []
             current, parts = 0, []
@@ -89,7 +96,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQU
                     own = ids[start : start + 4 * capacity]
                     rows.append((row, piece, start // 4, len(own) // 4, zlib.crc32(own)))
 
-            for first, texts in balanced_arrays(batch.column("text")):
+            for first, texts in balanced_arrays(batch.column("text"), limit):
                 words, places = split_words(texts, whole)
                 distinct = words.dictionary.to_pylist()
                 known = cache.values([distinct])
@@ -101,6 +108,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQU
                         close(current, parts)
                         current, parts = row, []
                     parts.append(ids[start:end])
+                if release:
+                    release_memory()
             if batch.num_rows:
                 close(current, parts)
                 row, piece, start, length, crc = (pa.array(column) for column in zip(*rows, strict=True))
@@ -109,7 +118,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQU
             word_ids.cache_clear()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        releasing(cut) if release else cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
 def _sweep(items: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow as pa
 from document_fixtures import documents
 
 import corpus_pipeline
@@ -27,6 +28,18 @@ def test_language_stage_hands_each_text_to_python_once(spark, capsys):
     assert re.search(r"\[classify\((text#\d+)\)#\d+, measure\(\1\)", capsys.readouterr().out)
 
 
+def test_stages_hand_few_texts_to_python_at_once(spark):
+    session = spark.newSession()
+    rows = session.createDataFrame([(i, "the house of water", "en") for i in range(5000)], "doc_id long, text string, lang string").coalesce(1)
+    corpus_pipeline.remove_repeated_lines(session, rows, "")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    assert sorted(row.n for row in rows.mapInArrow(sizes, "n long").collect()) == [1000, 2000, 2000]
+
+
 def test_rows_that_repeat_exactly_are_kept_once(spark, documents):
     table = documents([(1, "one two three four five six"), (1, "one two three four five six"), (2, "one two three four five six"), (3, "quite another text than the first")])
     assert sorted(row.doc_id for row in corpus_pipeline.keep_one_of_near_duplicates(spark, table, "").collect()) == [1, 3]
